@@ -55,3 +55,14 @@ def is_local_path(path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions by value into Spark tasks.
+
+    Executor-side code (the NumPy network) then runs on workers that do not
+    have this package installed; nothing is copied to local folders.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
