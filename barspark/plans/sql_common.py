@@ -57,44 +57,45 @@ sorted_bars AS (
 W = "PARTITION BY symbol ORDER BY row_no"
 
 
-def _rows(n: int) -> str:
-    return f"({W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+def indicator_ctes(src: str, key: str, extra: str = "") -> str:
+    """CTEs ``ind1``, ``ind2``, ``all_rows`` and ``feature_rows`` over ``src`` (``key``, ``row_no``, bar columns)."""
+    w = f"PARTITION BY {key} ORDER BY row_no"
 
+    def rows(n: int) -> str:
+        return f"({w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
 
-FEATURE_ROWS_CTE = (
-    CLEAN_BARS_CTE
-    + f""",
+    lags = ",\n    ".join(f"lag(close, {k}) OVER ({w}) AS close_lag_{k}" for k in range(1, 6))
+    return f"""
 ind1 AS (
-  SELECT symbol, row_no, date, open, high, low, close, volume,
-    CASE WHEN count(close) OVER {_rows(5)} = 5 THEN avg(close) OVER {_rows(5)} END AS ma5,
-    CASE WHEN count(close) OVER {_rows(20)} = 20 THEN avg(close) OVER {_rows(20)} END AS ma20,
-    lag(close, 1) OVER ({W}) AS close_lag_1,
-    lag(close, 2) OVER ({W}) AS close_lag_2,
-    lag(close, 3) OVER ({W}) AS close_lag_3,
-    lag(close, 4) OVER ({W}) AS close_lag_4,
-    lag(close, 5) OVER ({W}) AS close_lag_5,
-    CASE WHEN count(close) OVER {_rows(10)} = 10 THEN stddev_samp(close) OVER {_rows(10)} END AS volatility,
-    CASE WHEN lag(close, 5) OVER ({W}) <> 0 THEN close / lag(close, 5) OVER ({W}) - 1 END AS momentum,
-    close - lag(close, 1) OVER ({W}) AS change
-  FROM sorted_bars
+  SELECT {key}, row_no, date, open, high, low, close, volume{extra},
+    CASE WHEN count(close) OVER {rows(5)} = 5 THEN avg(close) OVER {rows(5)} END AS ma5,
+    CASE WHEN count(close) OVER {rows(20)} = 20 THEN avg(close) OVER {rows(20)} END AS ma20,
+    {lags},
+    CASE WHEN count(close) OVER {rows(10)} = 10 THEN stddev_samp(close) OVER {rows(10)} END AS volatility,
+    CASE WHEN lag(close, 5) OVER ({w}) <> 0 THEN close / lag(close, 5) OVER ({w}) - 1 END AS momentum,
+    close - lag(close, 1) OVER ({w}) AS change
+  FROM {src}
 ),
 ind2 AS (
   SELECT *,
-    avg(CASE WHEN change > 0 THEN change ELSE 0.0 END) OVER {_rows(14)} AS g14,
-    avg(CASE WHEN change < 0 THEN -change ELSE 0.0 END) OVER {_rows(14)} AS l14
+    avg(CASE WHEN change > 0 THEN change ELSE 0.0 END) OVER {rows(14)} AS g14,
+    avg(CASE WHEN change < 0 THEN -change ELSE 0.0 END) OVER {rows(14)} AS l14
   FROM ind1
 ),
 all_rows AS (
-  SELECT symbol, row_no, date, open, high, low, close, volume, ma5, ma20,
+  SELECT {key}, row_no, date, open, high, low, close, volume, ma5, ma20,
     CASE WHEN row_no >= 14 THEN 100.0 - 100.0 / (1.0 + g14 / (CASE WHEN l14 = 0 THEN pow(2.0, -52) ELSE l14 END)) END
       AS rsi,
-    close_lag_1, close_lag_2, close_lag_3, close_lag_4, close_lag_5, volatility, momentum
+    close_lag_1, close_lag_2, close_lag_3, close_lag_4, close_lag_5, volatility, momentum{extra}
   FROM ind2
 ),
 feature_rows AS (
   SELECT * FROM all_rows
-  WHERE ma5 IS NOT NULL AND ma20 IS NOT NULL AND rsi IS NOT NULL AND close_lag_1 IS NOT NULL
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+    AND ma5 IS NOT NULL AND ma20 IS NOT NULL AND rsi IS NOT NULL AND close_lag_1 IS NOT NULL
     AND close_lag_2 IS NOT NULL AND close_lag_3 IS NOT NULL AND close_lag_4 IS NOT NULL
     AND close_lag_5 IS NOT NULL AND volatility IS NOT NULL AND momentum IS NOT NULL
 )"""
-)
+
+
+FEATURE_ROWS_CTE = CLEAN_BARS_CTE + "," + indicator_ctes("sorted_bars", "symbol")

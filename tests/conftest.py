@@ -63,11 +63,11 @@ def _norm(v, places):
         if math.isnan(v):
             return "nan"
         return round(v, places) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
 
