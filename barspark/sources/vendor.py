@@ -36,18 +36,20 @@ def _series_text(top: Column) -> Column:
     return top[SERIES_KEY]
 
 
-def with_status(payloads: DataFrame) -> DataFrame:
+def with_status(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct ``fetch_id`` with ``symbol`` normalised and the response ``status``.
 
     ``status`` is ``invalid`` for a NULL body or one that is not a JSON object,
     ``no_data`` for an object without an object under the series key (notes
     and error bodies), else ``ok``.  Adds ``_series`` (the raw series object
-    text) and ``days`` (its number of date keys, for ``ok`` only).
+    text) and ``days`` (its number of date keys, for ``ok`` only).  Repeated
+    deliveries of one ``fetch_id`` count once unless ``dedupe`` is false, as in
+    a stream where repeats are harmless to the newest-response choice.
     """
     top = F.from_json(F.col("payload"), _TEXT_MAP)
     keys = F.json_object_keys(_series_text(top))
     return (
-        payloads.dropDuplicates(["fetch_id"])
+        (payloads.dropDuplicates(["fetch_id"]) if dedupe else payloads)
         .withColumn("symbol", normalise_symbol("symbol"))
         .withColumn("_top", top)
         .withColumn("_days", keys)
@@ -123,9 +125,9 @@ def field_key_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def newest_valid(payloads: DataFrame) -> DataFrame:
+def newest_valid(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per symbol, the valid response with the latest ``fetched_at`` (ties to the larger ``fetch_id``)."""
-    ok = with_status(payloads).where(F.col("status") == "ok")
+    ok = with_status(payloads, dedupe).where(F.col("status") == "ok")
     order = F.struct("fetched_at", "fetch_id")
     return ok.groupBy("symbol").agg(
         F.max_by(F.struct("fetch_id", "fetched_at", "days", "_series"), order).alias("w")
