@@ -12,10 +12,10 @@ from barspark.models.saved import LinearModel
 
 
 def prediction(model: LinearModel) -> Column:
-    """``intercept + sum(coef_f * f)`` as one codegen-friendly expression."""
-    expr = F.lit(model.intercept)
+    """``intercept + sum(coef_f * f)`` as one codegen-friendly expression; a NULL parameter gives NULL."""
+    expr = F.lit(model.intercept).cast("double")
     for f in model.features:
-        expr = expr + F.lit(model.coef[f]) * F.col(f)
+        expr = expr + F.lit(model.coef[f]).cast("double") * F.col(f)
     return expr
 
 

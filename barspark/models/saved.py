@@ -22,8 +22,8 @@ MAX_MODEL_ROWS = 4096
 @dataclass
 class LinearModel:
     model_id: int
-    intercept: float
-    coef: dict[str, float]
+    intercept: float | None
+    coef: dict[str, float | None]
     horizon: int = 0
     features: tuple[str, ...] = FEATURES
 
@@ -70,12 +70,19 @@ def load_linear(params: DataFrame, model_id: int) -> LinearModel:
     for r in rows:
         kinds.setdefault(r["kind"], {})[r["name"]] = r["value"]
     coef = kinds.get("coef", {})
-    missing = [f for f in FEATURES if f not in coef]
-    if missing:
-        raise ValueError(f"model {model_id} lacks coefficients for {missing}")
-    intercept = kinds.get("intercept", {}).get("intercept", 0.0)
-    horizon = int(kinds.get("horizon", {}).get("horizon", 0))
-    return LinearModel(model_id, float(intercept), {f: float(coef[f]) for f in FEATURES}, horizon)
+    intercept = kinds.get("intercept", {}).get("intercept")
+    horizon = kinds.get("horizon", {}).get("horizon")
+    return LinearModel(
+        model_id,
+        _opt(intercept),
+        {f: _opt(coef.get(f)) for f in FEATURES},
+        int(horizon) if horizon is not None else 0,
+    )
+
+
+def _opt(v) -> float | None:
+    """A stored scalar; a missing or NULL one stays None, so predictions that use it are NULL."""
+    return None if v is None else float(v)
 
 
 def load_recurrent(params: DataFrame, model_id: int) -> RecurrentModel:
@@ -84,16 +91,18 @@ def load_recurrent(params: DataFrame, model_id: int) -> RecurrentModel:
     weights: dict[str, np.ndarray] = {}
     for r in rows:
         if r["kind"] == "weight":
+            if r["weights"] is None or r["shape"] is None:
+                raise ValueError(f"model {model_id} has no values for weight {r['name']}")
             weights[r["name"]] = np.asarray(r["weights"], dtype=np.float64).reshape(r["shape"])
         else:
             scalars.setdefault(r["kind"], {})[r["name"]] = r["value"]
     return RecurrentModel(
         model_id=model_id,
-        lookback=int(scalars.get("lookback", {}).get("lookback", 5)),
-        x_min={f: scalars["x_min"][f] for f in FEATURES},
-        x_max={f: scalars["x_max"][f] for f in FEATURES},
-        y_min=scalars["y_min"]["close"],
-        y_max=scalars["y_max"]["close"],
+        lookback=int(scalars.get("lookback", {}).get("lookback") or 5),
+        x_min={f: _opt(scalars.get("x_min", {}).get(f)) for f in FEATURES},
+        x_max={f: _opt(scalars.get("x_max", {}).get(f)) for f in FEATURES},
+        y_min=_opt(scalars.get("y_min", {}).get("close")),
+        y_max=_opt(scalars.get("y_max", {}).get("close")),
         weights=weights,
         horizon=int(scalars.get("horizon", {}).get("horizon", 0)),
     )

@@ -222,9 +222,9 @@ def _r2_sql(filter_: str = "") -> str:
     w = f" FILTER (WHERE {filter_})" if filter_ else ""
     return (
         f"CASE WHEN count(*){w} < 2 THEN NULL "
-        f"WHEN var_pop(actual){w} * count(*){w} = 0 THEN CASE WHEN sum((actual - predicted) ^ 2){w} = 0 "
+        f"WHEN var_pop(actual){w} * count(actual){w} = 0 THEN CASE WHEN sum((actual - predicted) ^ 2){w} = 0 "
         f"THEN 1.0 ELSE 0.0 END "
-        f"ELSE 1 - sum((actual - predicted) ^ 2){w} / (var_pop(actual){w} * count(*){w}) END"
+        f"ELSE 1 - sum((actual - predicted) ^ 2){w} / (var_pop(actual){w} * count(actual){w}) END"
     )
 
 
