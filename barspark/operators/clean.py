@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barspark import BAR_COLUMNS, PRICE_COLUMNS
 from barspark.sources.landed import typed_lines
+from barspark.sources.tables import spread
 
 BAR_ORDER = ("date", "open", "high", "low", "close", "volume")
 """Deterministic order of a symbol's bars; two bars for one date keep this order."""
@@ -24,8 +25,18 @@ def clean_bars(lines: DataFrame) -> DataFrame:
 
     No range checks are applied: a zero close stays.  Two different bars for one
     symbol and date are both kept.
+
+    The validity test is carried through the distinct as an aggregate and
+    applied to its output.  A filter on the parsed columns themselves would be
+    pushed below the projection with every parse expression inlined, so each
+    cell would be parsed again inside the filter.
     """
-    return typed_lines(lines).where("valid").select(*BAR_COLUMNS).distinct()
+    return distinct_valid(typed_lines(spread(lines)))
+
+
+def distinct_valid(typed: DataFrame, cols=BAR_COLUMNS) -> DataFrame:
+    """Distinct ``cols`` of the rows whose ``valid`` flag is true, each cell parsed once."""
+    return typed.groupBy(*cols).agg(F.max("valid").alias("_valid")).where(F.col("_valid")).select(*cols)
 
 
 def rejection_reason() -> F.Column:
@@ -43,7 +54,7 @@ def bad_value_quarantine(landed: DataFrame) -> DataFrame:
     ``raw_close`` are the cells exactly as landed, so a line can be inspected
     and replayed.  Lines dropped only as duplicates are not listed.
     """
-    lines = landed.dropDuplicates(["file_name", "line_no"]).select(
+    lines = spread(landed).select(
         "file_name",
         "line_no",
         "date",
@@ -51,11 +62,12 @@ def bad_value_quarantine(landed: DataFrame) -> DataFrame:
         F.col("date").alias("raw_date"),
         F.col("close").alias("raw_close"),
     )
-    return (
-        typed_lines(lines)
-        .withColumn("reason", rejection_reason())
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "symbol", "reason", "raw_date", "raw_close")
+    typed = typed_lines(lines).withColumn("reason", rejection_reason())
+    one_per_line = typed.groupBy("file_name", "line_no").agg(
+        *[F.first(c).alias(c) for c in ("symbol", "reason", "raw_date", "raw_close")]
+    )
+    return one_per_line.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "symbol", "reason", "raw_date", "raw_close"
     )
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from barspark import PRICE_COLUMNS
 from barspark.functions import normalise_symbol, parse_day, to_number
+from barspark.operators.clean import distinct_valid
+from barspark.sources.tables import spread
 
 SERIES_KEY = "Time Series (Daily)"
 FIELD_KEYS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
@@ -49,7 +51,7 @@ def with_status(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     top = F.from_json(F.col("payload"), _TEXT_MAP)
     keys = F.json_object_keys(_series_text(top))
     return (
-        (payloads.dropDuplicates(["fetch_id"]) if dedupe else payloads)
+        (payloads.dropDuplicates(["fetch_id"]) if dedupe else spread(payloads))
         .withColumn("symbol", normalise_symbol("symbol"))
         .withColumn("_top", top)
         .withColumn("_days", keys)
@@ -82,10 +84,15 @@ def _day_objects(series_text: Column) -> Column:
     return F.coalesce(fast, slow)
 
 
-def explode_days(valid: DataFrame) -> DataFrame:
-    """One row per valid response and date key: ``date_key`` and its ``fields`` map."""
-    return valid.select(
-        *[c for c in valid.columns if c not in ("_series", "payload")],
+def explode_days(responses: DataFrame) -> DataFrame:
+    """One row per valid response and date key: ``date_key`` and its ``fields`` map.
+
+    Responses that are not ``ok`` carry a NULL series and explode to no rows,
+    so no filter over the parsed body is needed (a filter there would be
+    pushed down and parse every body a second time).
+    """
+    return responses.select(
+        *[c for c in responses.columns if c not in ("_series", "payload")],
         F.explode(_day_objects(F.col("_series"))).alias("date_key", "fields"),
     )
 
@@ -97,7 +104,7 @@ def plain_fields(days: DataFrame) -> DataFrame:
 
 def raw_bars(payloads: DataFrame) -> DataFrame:
     """Valid responses reshaped into raw daily bar rows with plain field names, values as text."""
-    days = plain_fields(explode_days(with_status(payloads).where(F.col("status") == "ok")))
+    days = plain_fields(explode_days(with_status(payloads)))
     return days.select(
         "fetch_id", "symbol", F.col("date_key").alias("date"), *[F.col("fields")[c].alias(c) for c in PRICE_COLUMNS]
     )
@@ -105,7 +112,7 @@ def raw_bars(payloads: DataFrame) -> DataFrame:
 
 def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
     """Valid responses flattened to typed bars, one row per response and day; NULL values kept."""
-    days = plain_fields(explode_days(with_status(payloads).where(F.col("status") == "ok")))
+    days = plain_fields(explode_days(with_status(payloads)))
     fields = F.col("fields")
     return days.select(
         "fetch_id",
@@ -118,7 +125,7 @@ def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
 
 def field_key_counts(payloads: DataFrame) -> DataFrame:
     """Each distinct key inside the per-day objects, its plain name and how many day objects hold it."""
-    days = explode_days(with_status(payloads).where(F.col("status") == "ok"))
+    days = explode_days(with_status(payloads))
     keys = days.select(F.explode(F.map_keys("fields")).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("occurrences")).select(
         "key", strip_prefix(F.col("key")).alias("name"), "occurrences"
@@ -126,12 +133,18 @@ def field_key_counts(payloads: DataFrame) -> DataFrame:
 
 
 def newest_valid(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Per symbol, the valid response with the latest ``fetched_at`` (ties to the larger ``fetch_id``)."""
-    ok = with_status(payloads, dedupe).where(F.col("status") == "ok")
-    order = F.struct("fetched_at", "fetch_id")
-    return ok.groupBy("symbol").agg(
+    """Per symbol, the valid response with the latest ``fetched_at`` (ties to the larger ``fetch_id``).
+
+    Responses that are not ``ok`` have a NULL ordering key, which ``max_by``
+    skips; symbols without any ``ok`` response are dropped after the aggregate.
+    """
+    status = with_status(payloads, dedupe)
+    ok = F.col("status") == "ok"
+    order = F.when(ok, F.struct("fetched_at", "fetch_id"))
+    winners = status.groupBy("symbol").agg(
         F.max_by(F.struct("fetch_id", "fetched_at", "days", "_series"), order).alias("w")
-    ).select("symbol", "w.fetch_id", "w.fetched_at", "w.days", "w._series")
+    )
+    return winners.where(F.col("w").isNotNull()).select("symbol", "w.fetch_id", "w.fetched_at", "w.days", "w._series")
 
 
 def latest_valid_payload(payloads: DataFrame) -> DataFrame:
@@ -173,7 +186,10 @@ def bars_of(responses: DataFrame) -> DataFrame:
     typed = days.select(
         "symbol", parse_day("date_key").alias("date"), *[to_number(fields[c]).alias(c) for c in PRICE_COLUMNS]
     )
-    return typed.na.drop("any")
+    valid = F.col("date").isNotNull()
+    for c in PRICE_COLUMNS:
+        valid = valid & F.col(c).isNotNull()
+    return distinct_valid(typed.withColumn("valid", valid), ("symbol", "date", *PRICE_COLUMNS))
 
 
 def refresh_bars(payloads: DataFrame) -> DataFrame:
