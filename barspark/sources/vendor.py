@@ -89,12 +89,13 @@ def explode_days(responses: DataFrame) -> DataFrame:
 
     Responses that are not ``ok`` carry a NULL series and explode to no rows,
     so no filter over the parsed body is needed (a filter there would be
-    pushed down and parse every body a second time).
+    pushed down and parse every body a second time).  ``explode_outer`` with a
+    filter on its output keeps Catalyst from inferring such a filter itself.
     """
     return responses.select(
         *[c for c in responses.columns if c not in ("_series", "payload")],
-        F.explode(_day_objects(F.col("_series"))).alias("date_key", "fields"),
-    )
+        F.explode_outer(_day_objects(F.col("_series"))).alias("date_key", "fields"),
+    ).where(F.col("date_key").isNotNull())
 
 
 def plain_fields(days: DataFrame) -> DataFrame:
@@ -180,7 +181,9 @@ def latest_valid_payload(payloads: DataFrame) -> DataFrame:
 def bars_of(responses: DataFrame) -> DataFrame:
     """Clean bars from chosen responses (``symbol`` and ``_series``): rows with any NULL are dropped."""
     days = plain_fields(
-        responses.select("symbol", F.explode(_day_objects(F.col("_series"))).alias("date_key", "fields"))
+        responses.select("symbol", F.explode_outer(_day_objects(F.col("_series"))).alias("date_key", "fields")).where(
+            F.col("date_key").isNotNull()
+        )
     )
     fields = F.col("fields")
     typed = days.select(
