@@ -36,11 +36,17 @@ def chronological_split(
 
 
 def forecast_features(
-    features: DataFrame, target: str = LABEL, by: Sequence[str] = SERIES_KEY, order: Sequence[str] = BAR_ORDER
+    features: DataFrame,
+    target: str = LABEL,
+    by: Sequence[str] = SERIES_KEY,
+    order: Sequence[str] = BAR_ORDER,
+    horizon: int = 1,
 ) -> DataFrame:
-    """Feature rows labelled with the next feature row's close; each series' last row is dropped."""
+    """Feature rows labelled with the close ``horizon`` feature rows ahead; rows without one are dropped."""
+    if horizon < 1:
+        raise ValueError(f"a forecast horizon must be at least one row, got {horizon}")
     w = series_window(by, order)
-    return features.withColumn(f"next_{target}", F.lead(target).over(w)).where(
+    return features.withColumn(f"next_{target}", F.lead(target, horizon).over(w)).where(
         F.col(f"next_{target}").isNotNull()
     )
 

@@ -15,6 +15,7 @@ from barspark.sources.sinks import write_partitioned
 from barspark.sources.tables import read_table
 
 LINEAR_MODEL_ID = 101
+FORECAST_MODEL_ID = 102
 SEQUENCE_MODEL_ID = 201
 
 
@@ -92,6 +93,24 @@ def per_symbol_error(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day forecast of saved linear model 102, per symbol and overall.
+
+    Each feature row is scored against the close ``horizon`` rows ahead (the
+    leak-free label), next to a persistence forecast that repeats today's
+    close, so ``skill`` tells whether the model beats carrying the price over.
+    """
+    model = saved.load_linear(_params(spark, root), FORECAST_MODEL_ID)
+    labelled = dataset.forecast_features(features_of(spark, root), horizon=model.horizon)
+    preds = labelled.select(
+        "symbol",
+        F.col(f"next_{LABEL}").alias("actual"),
+        linear.prediction(model).alias("predicted"),
+        F.col(LABEL).alias("baseline"),
+    )
+    return metrics.forecast_report(preds)
+
+
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and test metrics of model 101 on the chronological split."""
     model = saved.load_linear(_params(spark, root), LINEAR_MODEL_ID)
@@ -300,3 +319,18 @@ FROM sp"""
 
 SCORE_TABLE_SQL = f"""WITH {PREDICTIONS_CTE}
 SELECT 'linear_regression' AS model_type, symbol, row_no, date, actual, predicted FROM preds"""
+
+FORECAST_SCORES_SQL = f"""WITH {FEATURE_ROWS_CTE},
+coef AS (SELECT {_COEF_COLS} FROM model_params WHERE model_id = {FORECAST_MODEL_ID}),
+h AS (SELECT CAST(max(value) AS INTEGER) AS horizon FROM model_params
+      WHERE model_id = {FORECAST_MODEL_ID} AND kind = 'horizon'),
+ahead AS (SELECT f.*, lead(close, (SELECT horizon FROM h)) OVER (PARTITION BY symbol ORDER BY row_no) AS next_close
+          FROM feature_rows f),
+preds AS (SELECT symbol, next_close AS actual, {_linear_sql_expr()} AS predicted, close AS baseline
+          FROM ahead CROSS JOIN coef WHERE next_close IS NOT NULL)
+SELECT CASE WHEN grouping(symbol) = 1 THEN 'all' ELSE 'symbol' END AS scope, symbol, count(*) AS rows,
+  avg((actual - predicted) ^ 2) AS mse, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+  avg(abs(actual - predicted)) AS mae, {_r2_sql()} AS r2,
+  sqrt(avg((actual - baseline) ^ 2)) AS baseline_rmse,
+  1 - avg((actual - predicted) ^ 2) / nullif(avg((actual - baseline) ^ 2), 0) AS skill
+FROM preds GROUP BY GROUPING SETS ((symbol), ())"""

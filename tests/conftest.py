@@ -62,7 +62,9 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places) + 0.0
+        # Sums in another order differ in the last bits, so large values are
+        # compared to 12 significant digits as well as to ``places`` decimals.
+        return round(float(f"{v:.12g}"), places) + 0.0
     if hasattr(v, "asDict"):
         v = v.asDict(recursive=False)
     if isinstance(v, dict):

@@ -83,3 +83,39 @@ def test_split_metrics_one_pass(spark):
     assert r["train_rmse"] == pytest.approx(math.sqrt(0.5))
     assert r["test_mae"] == pytest.approx(2.0)
     assert r["test_r2"] == pytest.approx(1 - 16 / 2)
+
+
+def test_forecast_features_horizon(spark):
+    df = feature_rows(spark, 6)
+    out = dataset.forecast_features(df, order=["row_no"], horizon=2).orderBy("row_no").collect()
+    assert [r["row_no"] for r in out] == [20, 21, 22, 23]
+    assert [r["next_close"] for r in out] == [4.0, 6.0, 8.0, 10.0]
+    with pytest.raises(ValueError):
+        dataset.forecast_features(df, horizon=0)
+
+
+def test_forecast_report_matches_hand_computation(spark):
+    rows = [
+        ("AAA", 10.0, 11.0, 9.0),
+        ("AAA", 12.0, 12.0, 10.0),
+        ("AAA", 14.0, 13.0, 12.0),
+        ("BBB", 5.0, 5.0, 5.0),  # baseline exact: skill is undefined
+        ("BBB", 5.0, 6.0, 5.0),
+    ]
+    df = spark.createDataFrame(rows, "symbol string, actual double, predicted double, baseline double")
+    got = {(r["scope"], r["symbol"]): r for r in metrics.forecast_report(df).collect()}
+    assert set(got) == {("symbol", "AAA"), ("symbol", "BBB"), ("all", None)}
+
+    def expect(sub):
+        n = len(sub)
+        mse = sum((a - p) ** 2 for _, a, p, _ in sub) / n
+        base = sum((a - b) ** 2 for _, a, _, b in sub) / n
+        return n, mse, sum(abs(a - p) for _, a, p, _ in sub) / n, math.sqrt(base), (1 - mse / base) if base else None
+
+    for key, sub in [(("symbol", "AAA"), rows[:3]), (("symbol", "BBB"), rows[3:]), (("all", None), rows)]:
+        n, mse, mae, base_rmse, skill = expect(sub)
+        r = got[key]
+        assert r["rows"] == n
+        assert r["mse"] == pytest.approx(mse) and r["rmse"] == pytest.approx(math.sqrt(mse))
+        assert r["mae"] == pytest.approx(mae) and r["baseline_rmse"] == pytest.approx(base_rmse)
+        assert (r["skill"] is None) if skill is None else r["skill"] == pytest.approx(skill)
