@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 BAR_SCHEMA = StructType(
@@ -38,10 +39,12 @@ def write_partitioned(
 
     ``replace="partitions"`` overwrites only the partitions present in ``df``;
     ``replace="all"`` overwrites the whole table.  Rows are clustered by the
-    partition keys first, so each task writes whole partitions and each
-    partition is one file per writing task, sorted by ``sort_by``.
+    partition keys with a ``rebalance`` hint, so a task writes few partition
+    folders and keeps one file open at a time, while adaptive execution
+    splits a hot key (one symbol holding a large share of the rows) over
+    several tasks instead of one.  Each file is sorted by ``sort_by``.
     """
-    out = df.repartition(*partition_by)
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite").partitionBy(*partition_by).format(fmt)
