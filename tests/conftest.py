@@ -5,15 +5,11 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import sys
-from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from barspark.session import local_session  # noqa: E402
+from barspark.session import local_session
 
 TABLES = (
     "landed_bars",

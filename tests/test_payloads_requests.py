@@ -109,6 +109,20 @@ def test_three_shapes_parse_alike(spark):
     assert first[0][0] == 0 and first[-1][0] == 21
 
 
+def test_large_bodies_parse_alike_in_every_shape(spark):
+    # Bodies of thousands of rows: each row's values are picked from a parsed
+    # column, so the work grows linearly with the body in every shape.
+    records = _bars(3000)
+    out = req.parse_request_payloads(requests_table(spark, _shapes(records))).collect()
+    by_request = {}
+    for r in out:
+        by_request.setdefault(r["request_id"], []).append((r["pos"], r["date"], r["close"], r["volume"]))
+    assert sorted(by_request) == [0, 1, 2]
+    first = sorted(by_request[0])
+    assert len(first) == 3000 and [p for p, *_ in first] == list(range(3000))
+    assert all(sorted(v) == first for v in by_request.values())
+
+
 def identity_model():
     coef = {f: 0.0 for f in FEATURES}
     coef.update({"ma5": 5.0, "close_lag_1": -1.0, "close_lag_2": -1.0, "close_lag_3": -1.0, "close_lag_4": -1.0})
