@@ -73,8 +73,16 @@ def with_status(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
-    """Every distinct response with its status and, for ``ok``, its number of days."""
-    return with_status(payloads).select("fetch_id", "symbol", "fetched_at", "status", "days")
+    """Every distinct response with its status and, for ``ok``, its number of days.
+
+    Copies of a response are removed after parsing, on the small status
+    columns, so response bodies are never shuffled.
+    """
+    return (
+        with_status(payloads, dedupe=False)
+        .select("fetch_id", "symbol", "fetched_at", "status", "days")
+        .dropDuplicates(["fetch_id"])
+    )
 
 
 def _day_objects(series_text: Column) -> Column:
@@ -133,11 +141,14 @@ def field_key_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def newest_valid(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
+def newest_valid(payloads: DataFrame, dedupe: bool = False) -> DataFrame:
     """Per symbol, the valid response with the latest ``fetched_at`` (ties to the larger ``fetch_id``).
 
     Responses that are not ``ok`` have a NULL ordering key, which ``max_by``
     skips; symbols without any ``ok`` response are dropped after the aggregate.
+    Copies of one ``fetch_id`` are equal rows and cannot change the choice, so
+    they are not removed first: the only shuffle is the partial ``max_by``
+    aggregate, which keeps one body per symbol and task before it.
     """
     status = with_status(payloads, dedupe)
     ok = F.col("status") == "ok"
@@ -150,7 +161,7 @@ def newest_valid(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def latest_valid_payload(payloads: DataFrame) -> DataFrame:
     """Per symbol: the newest usable response, its size, last day, and later invalid fetches."""
-    status = with_status(payloads)
+    status = with_status(payloads, dedupe=False)
     winners = newest_valid(payloads).select(
         "symbol",
         "fetch_id",
@@ -158,8 +169,11 @@ def latest_valid_payload(payloads: DataFrame) -> DataFrame:
         "days",
         F.array_max(F.transform(F.json_object_keys("_series"), lambda k: parse_day(k))).alias("last_date"),
     )
-    bad = status.where(F.col("status") != "ok").select(
-        "symbol", F.col("fetch_id").alias("bad_id"), F.col("fetched_at").alias("bad_at")
+    bad = (
+        status.select("symbol", F.col("fetch_id").alias("bad_id"), F.col("fetched_at").alias("bad_at"), "status")
+        .dropDuplicates(["bad_id"])
+        .where(F.col("status") != "ok")
+        .drop("status")
     )
     later = (
         winners.select("symbol", F.col("fetched_at").alias("win_at"))
