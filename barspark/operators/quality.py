@@ -160,3 +160,31 @@ def symbol_coverage(landed: DataFrame, bars: DataFrame) -> DataFrame:
         "first_date",
         "last_date",
     )
+
+
+def refresh_gaps(file_bars: DataFrame, refreshed_bars: DataFrame) -> DataFrame:
+    """Per refreshed symbol, the trading days a refresh would add or lose against the landed files.
+
+    A refresh replaces a symbol's history with its newest response, so file
+    days outside the response are lost: before its first day (older history),
+    inside its span (holes in the response) or after its last day.  Days only
+    in the response are new.  Both sides are distinct (symbol, date) pairs, so
+    the full outer join and the per-symbol counts are bounded by trading days,
+    not by how often lines or responses were delivered.
+    """
+    files = file_bars.select("symbol", "date").distinct().withColumn("in_file", F.lit(True))
+    resp = refreshed_bars.select("symbol", "date").distinct().withColumn("in_resp", F.lit(True))
+    span = resp.groupBy("symbol").agg(F.min("date").alias("first_response_date"), F.max("date").alias("last_response_date"))
+    days = files.join(resp, ["symbol", "date"], "full").join(span, "symbol")
+    f = F.coalesce(F.col("in_file"), F.lit(False))
+    r = F.coalesce(F.col("in_resp"), F.lit(False))
+    lost = f & ~r
+    first, last = F.col("first_response_date"), F.col("last_response_date")
+    return days.groupBy("symbol", "first_response_date", "last_response_date").agg(
+        F.count_if(r).alias("response_days"),
+        F.count_if(f).alias("file_days"),
+        F.count_if(r & ~f).alias("response_only_days"),
+        F.count_if(lost & (F.col("date") < first)).alias("file_only_before"),
+        F.count_if(lost & F.col("date").between(first, last)).alias("file_only_within"),
+        F.count_if(lost & (F.col("date") > last)).alias("file_only_after"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barspark import BAR_COLUMNS
 from barspark.models import saved
-from barspark.operators import clean, serving
+from barspark.operators import clean, quality, serving
 from barspark.plans import cleaning, payloads
 from barspark.sources import landed, vendor
 from barspark.sources.sinks import read_bars, write_bars
@@ -126,3 +126,24 @@ def test_scoring_stream_scores_each_request_once(spark, tmp_path):
     want = serving.score_requests(spark.read.parquet(src), model)
     assert rows_of(got.select("request_id", "status")) == rows_of(want.select("request_id", "status"))
     assert len(parts) == 4
+
+
+def test_refresh_gaps_counts_each_kind_of_day(spark):
+    d = datetime.date
+    schema = "symbol string, date date"
+    files = spark.createDataFrame(
+        [("AAA", d(2024, 1, 1)), ("AAA", d(2024, 1, 2)), ("AAA", d(2024, 1, 2)), ("AAA", d(2024, 1, 4)),
+         ("AAA", d(2024, 1, 9)), ("BBB", d(2024, 1, 1))],
+        schema,
+    )
+    refreshed = spark.createDataFrame(
+        [("AAA", d(2024, 1, 2)), ("AAA", d(2024, 1, 3)), ("AAA", d(2024, 1, 5)), ("CCC", d(2024, 1, 1))], schema
+    )
+    got = {r["symbol"]: r.asDict() for r in quality.refresh_gaps(files, refreshed).collect()}
+    assert set(got) == {"AAA", "CCC"}
+    a = got["AAA"]
+    assert (a["first_response_date"], a["last_response_date"]) == (d(2024, 1, 2), d(2024, 1, 5))
+    assert (a["response_days"], a["file_days"], a["response_only_days"]) == (3, 4, 2)
+    assert (a["file_only_before"], a["file_only_within"], a["file_only_after"]) == (1, 1, 1)
+    c = got["CCC"]
+    assert (c["response_days"], c["file_days"], c["response_only_days"], c["file_only_before"]) == (1, 0, 1, 0)
