@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barspark import FEATURES
 from barspark.operators import dataset, metrics
+from barspark.plans import training
 
 
 def feature_rows(spark, n, symbol="AAA"):
@@ -119,3 +120,13 @@ def test_forecast_report_matches_hand_computation(spark):
         assert r["mse"] == pytest.approx(mse) and r["rmse"] == pytest.approx(math.sqrt(mse))
         assert r["mae"] == pytest.approx(mae) and r["baseline_rmse"] == pytest.approx(base_rmse)
         assert (r["skill"] is None) if skill is None else r["skill"] == pytest.approx(skill)
+
+
+def test_scaler_fitted_on_training_rows_only(spark):
+    split = dataset.chronological_split(feature_rows(spark, 10), order=["row_no"])
+    every = training.scaler_stats(split)
+    train = training.scaler_stats(split, fit_on="train")
+    assert every["close"] == (0.0, 18.0)
+    assert train["close"] == (0.0, 14.0)
+    with pytest.raises(ValueError):
+        training.scaler_stats(split, fit_on="test")
