@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barspark.session import work_path
 
@@ -11,6 +12,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+#: Most rows of ids that a join may send to every executor (about 32 MB).
+BROADCAST_ROWS = 2_000_000
+
+
+def only_ids(df: DataFrame, ids: DataFrame, column: str, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in the saved table ``ids``, or with ``keep`` false all others.
+
+    Up to :data:`BROADCAST_ROWS` ids go to every executor, which spares the wide
+    rows of ``df`` a shuffle; more ids are joined by a shuffle of both sides.
+    """
+    ids = ids.select(column).distinct()
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, column, "left_semi" if keep else "left_anti")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return it read back.
 
