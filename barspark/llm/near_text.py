@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from barspark.llm.components import connected_components
 from barspark.llm.shingles import mix, shingle_sets
-from barspark.llm.tables import read_table, saved
+from barspark.llm.tables import only_ids, read_table, saved
 
 BANDS = 20
 BAND_ROWS = 5
 BATCH = 64
-BATCHES = 2
+BATCHES = 6
 #: Bits kept of each MinHash for the comparison of signatures.
 PLANES = 4
 MISS = 1e-4
@@ -157,9 +157,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = MISS) -> D
     shared = members.groupBy("bucket").count().where("count > 1")
     members = saved(members.join(shared, "bucket"), "buckets")
     central = members.groupBy("class_id").agg(F.sum(F.log2("count")).alias("central"))
-    crowded = saved(firsts.join(central, "class_id").select("class_id", "central", "planes"), "crowded")
+    crowded = saved(firsts.join(central, "class_id").select("class_id", "central", "bands", "planes"), "crowded")
     sets = saved(
-        texts.join(crowded.select(F.col("class_id").alias("doc_id")), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"),
+        only_ids(texts, crowded.select(F.col("class_id").alias("doc_id")), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
 
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = MISS) -> D
         crowded.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
         .join(nearest.withColumnRenamed("a", "class_id"), "class_id", "left")
         .select(
-            "class_id", "planes", F.coalesce("component", "class_id").alias("component"),
+            "class_id", "bands", "planes", F.coalesce("component", "class_id").alias("component"),
             F.coalesce("near.b", "class_id").alias("pivot"), F.coalesce("near.distance", F.lit(0.0)).alias("distance"),
         )
     )
@@ -188,10 +188,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = MISS) -> D
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = saved(placed.join(mixed.select("bucket"), "bucket"), "unjoined")
     far = (F.col("a_pivot") == F.col("b_pivot")) & (F.abs(F.col("a_distance") - F.col("b_distance")) > 1 - percent / 100 + 1e-9)
+    # A pair counts in the first bucket that it shares, so it is looked at once.
+    first_shared = F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket")
     left = (
         _side(placed, "a", "bucket").join(_side(placed, "b", "bucket"), "bucket")
-        .where((F.col("a_class_id") < F.col("b_class_id")) & (F.col("a_component") != F.col("b_component")) & ~far & _may_link(percent, miss))
-        .select(F.col("a_class_id").alias("a"), F.col("b_class_id").alias("b")).distinct()
+        .where((F.col("a_class_id") < F.col("b_class_id")) & (F.col("a_component") != F.col("b_component")) & ~far & _may_link(percent, miss) & first_shared)
+        .select(F.col("a_class_id").alias("a"), F.col("b_class_id").alias("b"))
     )
     rest = _verified(left, sets, percent).where("linked").select("a", "b")
     pointers = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
