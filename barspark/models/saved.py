@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from barspark import FEATURES
 
 MODEL_TYPES = ("linear_regression", "random_forest", "lstm")
-MAX_MODEL_ROWS = 4096
 
 
 @dataclass
@@ -42,11 +41,9 @@ class RecurrentModel:
 
 
 def _rows(params: DataFrame, model_id: int) -> list:
-    rows = params.where(F.col("model_id") == model_id).limit(MAX_MODEL_ROWS + 1).collect()
+    rows = params.where(F.col("model_id") == model_id).collect()
     if not rows:
         raise KeyError(f"no saved model with id {model_id}")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model {model_id} has more than {MAX_MODEL_ROWS} parameter rows")
     return rows
 
 

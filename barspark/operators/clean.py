@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from barspark import BAR_COLUMNS, PRICE_COLUMNS
 from barspark.sources.landed import typed_lines
-from barspark.sources.tables import spread
 
 BAR_ORDER = ("date", "open", "high", "low", "close", "volume")
 """Deterministic order of a symbol's bars; two bars for one date keep this order."""
@@ -31,7 +30,7 @@ def clean_bars(lines: DataFrame) -> DataFrame:
     pushed below the projection with every parse expression inlined, so each
     cell would be parsed again inside the filter.
     """
-    return distinct_valid(typed_lines(spread(lines)))
+    return distinct_valid(typed_lines(lines))
 
 
 def distinct_valid(typed: DataFrame, cols=BAR_COLUMNS) -> DataFrame:
@@ -54,7 +53,7 @@ def bad_value_quarantine(landed: DataFrame) -> DataFrame:
     ``raw_close`` are the cells exactly as landed, so a line can be inspected
     and replayed.  Lines dropped only as duplicates are not listed.
     """
-    lines = spread(landed).select(
+    lines = landed.select(
         "file_name",
         "line_no",
         "date",

@@ -69,12 +69,9 @@ def minmax_stats(features: DataFrame, cols: Sequence[str] = (*FEATURES, LABEL))
     return agg.select(stacked.alias("s")).select("s.column", "s.min", "s.max")
 
 
-def collect_stats(stats: DataFrame, max_rows: int = 256) -> dict[str, tuple[float, float]]:
-    """Bring a scaler state to the driver.  Its size is one row per column, checked here."""
-    rows = stats.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"scaler state has more than {max_rows} columns")
-    return {r["column"]: (r["min"], r["max"]) for r in rows}
+def collect_stats(stats: DataFrame) -> dict[str, tuple[float, float]]:
+    """Bring a scaler state to the driver: one row per column."""
+    return {r["column"]: (r["min"], r["max"]) for r in stats.collect()}
 
 
 def scaled(x: Column, lo: float, hi: float) -> Column:

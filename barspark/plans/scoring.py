@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barspark import FEATURES, LABEL
-from barspark.models import linear, recurrent, saved
+from barspark.models import forest, linear, recurrent, saved
 from barspark.operators import clean, dataset, indicators, metrics
 from barspark.operators.indicators import series_window
 from barspark.plans.sql_common import FEATURE_ROWS_CTE
@@ -16,6 +16,7 @@ from barspark.sources.tables import read_table
 
 LINEAR_MODEL_ID = 101
 FORECAST_MODEL_ID = 102
+FOREST_MODEL_ID = 301
 SEQUENCE_MODEL_ID = 201
 
 
@@ -176,15 +177,17 @@ def run_score_table(
     every scored row) goes to ``{out}/metrics/model_type=...``.  An unknown
     type raises before any work.
     """
+    if model_type not in saved.MODEL_TYPES:
+        raise ValueError(f"unknown model type {model_type!r}; expected one of {saved.MODEL_TYPES}")
     params = _params(spark, root)
-    model_id = saved.model_id_for(params, model_type)
+    model_id = FOREST_MODEL_ID if model_type == "random_forest" else saved.model_id_for(params, model_type)
     feats = features_of(spark, root)
     if model_type == "linear_regression":
         preds = linear.predict(feats, saved.load_linear(params, model_id))
     elif model_type == "lstm":
         preds = sequence_scores(feats, saved.load_recurrent(params, model_id))
     else:
-        raise ValueError(f"no batch scorer for model type {model_type!r}")
+        preds = forest.load(read_table(spark, root, "forest_trees"), model_id).predict(feats, ["symbol", "row_no", "date"])
     preds = preds.select(F.lit(model_type).alias("model_type"), "symbol", "row_no", "date", "actual", "predicted")
     pred_path, metric_path = f"{out}/predictions", f"{out}/metrics"
     write_partitioned(preds, pred_path, ["model_type"], sort_by=["symbol", "row_no"])
@@ -210,6 +213,11 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
     return _scored_table(spark, root, "linear_regression")
 
 
+def score_table_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Score all cleaned bars with the saved random forest; returns the predictions written."""
+    return _scored_table(spark, root, "random_forest")
+
+
 def score_table_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Batch scoring with the saved recurrent model; returns the predictions written."""
     return _scored_table(spark, root, "lstm")

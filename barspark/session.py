@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -27,12 +28,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset, as
-    in a local run, a fresh folder is made and registered for this session.
+    On a cluster it must be set to storage that all executors share; without it
+    a job would leave each part of its result on another machine, so this raises.
+    A session that runs in one process gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="barspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

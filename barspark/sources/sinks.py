@@ -73,5 +73,8 @@ def write_bars(bars: DataFrame, path: str, replace: str = "all", fmt: str = "par
 
 
 def read_bars(spark: SparkSession, path: str, schema: StructType = BAR_SCHEMA) -> DataFrame:
-    """Read a bar table back with an explicit schema, so symbols stay strings."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a bar table back with an explicit schema, so symbols stay strings.
+
+    A row without a date marks a symbol that was refreshed; it is no bar.
+    """
+    return spark.read.schema(schema).parquet(path).where("date is not null").select(*schema.fieldNames())

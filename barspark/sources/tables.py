@@ -9,20 +9,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cluster when a scan yields too few tasks.
-
-    Parsing text and JSON is the costly per-row step and runs before the
-    first shuffle.  A large table landed as one unsplittable file (a single
-    Parquet row group) would otherwise be parsed by one task.  Inputs that
-    already span enough splits, as landed tables do at scale, pass through
-    unchanged, so no shuffle is added there.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            return df.repartition(target)
-    except Exception:
-        return df
-    return df

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from barspark import PRICE_COLUMNS
 from barspark.functions import normalise_symbol, parse_day, to_number
 from barspark.operators.clean import distinct_valid
-from barspark.sources.tables import spread
 
 SERIES_KEY = "Time Series (Daily)"
 FIELD_KEYS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
@@ -27,6 +26,8 @@ FIELD_KEYS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 
 _TEXT_MAP = "map<string,string>"
 _DAY_MAPS = "map<string,map<string,string>>"
+# Stands for no day in a series; a JSON key cannot be this.
+_MARK = "\x00"
 
 
 def strip_prefix(key: Column) -> Column:
@@ -38,6 +39,20 @@ def _series_text(top: Column) -> Column:
     return top[SERIES_KEY]
 
 
+# The key with an object behind it; a text that holds an object is not a series.
+_SERIES_OBJECT = r'"Time Series \(Daily\)"\s*:\s*\{'
+
+
+def json_object(body: Column) -> Column:
+    """A body's top-level keys and values; NULL unless the body is one JSON object and nothing else.
+
+    Inside brackets, text behind the closing brace makes the whole malformed or
+    a second element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{_TEXT_MAP}>")
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
 def with_status(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct ``fetch_id`` with ``symbol`` normalised and the response ``status``.
 
@@ -48,10 +63,10 @@ def with_status(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     deliveries of one ``fetch_id`` count once unless ``dedupe`` is false, as in
     a stream where repeats are harmless to the newest-response choice.
     """
-    top = F.from_json(F.col("payload"), _TEXT_MAP)
-    keys = F.json_object_keys(_series_text(top))
+    top = json_object(F.col("payload"))
+    keys = F.when(F.col("payload").rlike(_SERIES_OBJECT), F.json_object_keys(_series_text(F.col("_top"))))
     return (
-        (payloads.dropDuplicates(["fetch_id"]) if dedupe else spread(payloads))
+        (payloads.dropDuplicates(["fetch_id"]) if dedupe else payloads)
         .withColumn("symbol", normalise_symbol("symbol"))
         .withColumn("_top", top)
         .withColumn("_days", keys)
@@ -106,29 +121,28 @@ def explode_days(responses: DataFrame) -> DataFrame:
     ).where(F.col("date_key").isNotNull())
 
 
-def plain_fields(days: DataFrame) -> DataFrame:
-    """Rename the keys of ``fields`` to plain names, once per row, before fields are picked."""
-    return days.withColumn("fields", F.transform_keys(F.col("fields"), lambda k, _v: strip_prefix(k)))
+def _field(name: str) -> Column:
+    """The text of one bar column, under the vendor's full key for it; other keys of a day are ignored."""
+    return F.col("fields")[FIELD_KEYS[PRICE_COLUMNS.index(name)]]
 
 
 def raw_bars(payloads: DataFrame) -> DataFrame:
     """Valid responses reshaped into raw daily bar rows with plain field names, values as text."""
-    days = plain_fields(explode_days(with_status(payloads)))
+    days = explode_days(with_status(payloads))
     return days.select(
-        "fetch_id", "symbol", F.col("date_key").alias("date"), *[F.col("fields")[c].alias(c) for c in PRICE_COLUMNS]
+        "fetch_id", "symbol", F.col("date_key").alias("date"), *[_field(c).alias(c) for c in PRICE_COLUMNS]
     )
 
 
 def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
     """Valid responses flattened to typed bars, one row per response and day; NULL values kept."""
-    days = plain_fields(explode_days(with_status(payloads)))
-    fields = F.col("fields")
+    days = explode_days(with_status(payloads))
     return days.select(
         "fetch_id",
         "symbol",
         "fetched_at",
         parse_day("date_key").alias("date"),
-        *[to_number(fields[c]).alias(c) for c in PRICE_COLUMNS],
+        *[to_number(_field(c)).alias(c) for c in PRICE_COLUMNS],
     )
 
 
@@ -192,23 +206,26 @@ def latest_valid_payload(payloads: DataFrame) -> DataFrame:
     )
 
 
-def bars_of(responses: DataFrame) -> DataFrame:
-    """Clean bars from chosen responses (``symbol`` and ``_series``): rows with any NULL are dropped."""
-    days = plain_fields(
-        responses.select("symbol", F.explode_outer(_day_objects(F.col("_series"))).alias("date_key", "fields")).where(
-            F.col("date_key").isNotNull()
-        )
-    )
-    fields = F.col("fields")
-    typed = days.select(
-        "symbol", parse_day("date_key").alias("date"), *[to_number(fields[c]).alias(c) for c in PRICE_COLUMNS]
+def bars_of(responses: DataFrame, mark_symbols: bool = False) -> DataFrame:
+    """Clean bars from chosen responses (``symbol`` and ``_series``): rows with any NULL are dropped.
+
+    With ``mark_symbols`` every symbol also has one row without a date, so that a
+    write by partitions replaces the bars of a symbol that has none any more.
+    """
+    days = _day_objects(F.col("_series"))
+    if mark_symbols:
+        days = F.map_concat(days, F.create_map(F.lit(_MARK), F.lit(None).cast(_TEXT_MAP)))
+    exploded = responses.select("symbol", F.explode_outer(days).alias("date_key", "fields")).where(F.col("date_key").isNotNull())
+    typed = exploded.select(
+        "symbol", parse_day("date_key").alias("date"), *[to_number(_field(c)).alias(c) for c in PRICE_COLUMNS],
+        (F.col("date_key") == _MARK).alias("marked"),
     )
     valid = F.col("date").isNotNull()
     for c in PRICE_COLUMNS:
         valid = valid & F.col(c).isNotNull()
-    return distinct_valid(typed.withColumn("valid", valid), ("symbol", "date", *PRICE_COLUMNS))
+    return distinct_valid(typed.withColumn("valid", valid | F.col("marked")).drop("marked"), ("symbol", "date", *PRICE_COLUMNS))
 
 
-def refresh_bars(payloads: DataFrame) -> DataFrame:
+def refresh_bars(payloads: DataFrame, mark_symbols: bool = False) -> DataFrame:
     """Per symbol, the cleaned bars of its newest valid response; symbols without one have none."""
-    return bars_of(newest_valid(payloads))
+    return bars_of(newest_valid(payloads), mark_symbols)

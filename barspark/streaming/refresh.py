@@ -32,7 +32,7 @@ def upsert_batch(table: str):
     """A ``foreachBatch`` function that replaces the partitions of the symbols in the batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        bars = vendor.bars_of(batch.select("symbol", "_series"))
+        bars = vendor.bars_of(batch.select("symbol", "_series"), mark_symbols=True)
         write_bars(bars, table, replace="partitions")
 
     return run
