@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.operators import clean, indicators, quality
 from barspark.plans.sql_common import CLEAN_BARS_CTE, FEATURE_ROWS_CTE, W, duck_date, duck_number
+from barspark.session import work_path
 from barspark.sources import landed
+from barspark.sources.sinks import read_features, write_features
 from barspark.sources.tables import read_table
 
 
@@ -61,8 +63,14 @@ def latest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Model input rows: every bar with its 14 features, warm-up rows dropped."""
-    return indicators.feature_table(cleaned_bars(spark, root))
+    """Model input rows: every bar with its 14 features, warm-up rows dropped.
+
+    The rows are kept as a table by symbol and returned from there, so that
+    training and scoring on them repeat neither parsing nor windows.
+    """
+    kept = work_path(spark, "features")
+    write_features(indicators.feature_table(cleaned_bars(spark, root)), kept)
+    return read_features(spark, kept)
 
 
 SORT_BARS_SQL = f"""WITH {CLEAN_BARS_CTE}

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark import BAR_COLUMNS
-from barspark.operators.clean import rejection_reason
+from barspark.operators.clean import clean_bars, rejection_reason
 from barspark.plans.sql_common import CLEAN_BARS_CTE
 from barspark.session import work_path
-from barspark.sources.landed import typed_lines
+from barspark.sources.landed import RAW_FIELDS, bound_headers, csv_lines, missing_columns, read_csv_files, typed_lines
 from barspark.sources.sinks import BAR_SCHEMA, read_bars, write_bars
 from barspark.sources.tables import read_table
 
@@ -33,48 +31,23 @@ def run_clean_bar_files(landed: DataFrame, out: str) -> CleanOutput:
     * ``drop_counts``: lines per outcome (``bad_date``, ``bad_number``,
       ``duplicate``, ``kept``).
 
-    The parsed lines are persisted once and feed all three writes, so the
-    landed table is scanned and parsed a single time.
+    Nothing is persisted: the outcomes are counted from the written tables and
+    the number of distinct lines, which needs two columns of the input.
     """
     spark = landed.sparkSession
-    lines = typed_lines(
-        landed.select(
-            "file_name",
-            "line_no",
-            "date",
-            "open",
-            "high",
-            "low",
-            "close",
-            "volume",
-            F.col("date").alias("raw_date"),
-            F.col("close").alias("raw_close"),
-        )
-    ).withColumn("reason", rejection_reason())
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = CleanOutput(f"{out}/bars", f"{out}/quarantine", f"{out}/drop_counts")
-        bars = lines.where(F.col("reason").isNull()).select(*BAR_COLUMNS).distinct()
-        write_bars(bars, paths.bars, replace="all")
-        rejected = lines.where(F.col("reason").isNotNull()).dropDuplicates(["file_name", "line_no"])
-        rejected.select("file_name", "line_no", "symbol", "reason", "raw_date", "raw_close").write.mode(
-            "overwrite"
-        ).parquet(paths.quarantine)
-        kept = read_bars(spark, paths.bars).count()
-        per_reason = (
-            lines.dropDuplicates(["file_name", "line_no"])
-            .groupBy(F.coalesce("reason", F.lit("valid")).alias("reason"))
-            .agg(F.count(F.lit(1)).alias("lines"))
-        )
-        counts = {r["reason"]: r["lines"] for r in per_reason.collect()}
-        valid = counts.pop("valid", 0)
-        counts["duplicate"] = valid - kept
-        counts["kept"] = kept
-        spark.createDataFrame(sorted(counts.items()), "reason string, lines bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(paths.drop_counts)
-    finally:
-        lines.unpersist()
+    paths = CleanOutput(f"{out}/bars", f"{out}/quarantine", f"{out}/drop_counts")
+    write_bars(clean_bars(landed), paths.bars, replace="all")
+    raw = landed.select("file_name", "line_no", *RAW_FIELDS, F.col("date").alias("raw_date"), F.col("close").alias("raw_close"))
+    rejected = typed_lines(raw).withColumn("reason", rejection_reason()).where("reason is not null")
+    rejected.select("file_name", "line_no", "symbol", "reason", "raw_date", "raw_close").dropDuplicates(
+        ["file_name", "line_no"]
+    ).write.mode("overwrite").parquet(paths.quarantine)
+    counts = {r.reason: r["count"] for r in spark.read.parquet(paths.quarantine).groupBy("reason").count().collect()}
+    counts["kept"] = read_bars(spark, paths.bars).count()
+    counts["duplicate"] = landed.select("file_name", "line_no").distinct().count() - sum(counts.values())
+    spark.createDataFrame(sorted(counts.items()), "reason string, lines bigint").coalesce(1).write.mode("overwrite").parquet(
+        paths.drop_counts
+    )
     return paths
 
 
@@ -90,6 +63,26 @@ def bad_value_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.quarantine)
 
 
+@dataclass(frozen=True)
+class ImportOutput:
+    bars: str
+    incomplete: str
+
+
+def run_import_csv_files(spark: SparkSession, folder: str, out: str) -> ImportOutput:
+    """Clean a folder of CSV files into a bar table by symbol, and list the files that lack a column.
+
+    Files may differ in column order, quoting, line ends and further columns.
+    A file that lacks one of the six columns gives no bars and is written to
+    ``incomplete`` with the names it lacks.
+    """
+    paths = ImportOutput(f"{out}/bars", f"{out}/incomplete")
+    headers = bound_headers(read_csv_files(spark, folder))
+    missing_columns(headers).write.mode("overwrite").parquet(paths.incomplete)
+    write_bars(clean_bars(csv_lines(headers)), paths.bars, replace="all")
+    return paths
+
+
 _DISTINCT_LINES = "(SELECT DISTINCT ON (file_name, line_no) * FROM typed_lines)"
 
 BAD_VALUE_QUARANTINE_SQL = f"""WITH {CLEAN_BARS_CTE}

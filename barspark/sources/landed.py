@@ -7,7 +7,7 @@ quarantine, quality reports) filter one typed view of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barspark import PRICE_COLUMNS
@@ -54,21 +54,74 @@ def read_bar_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan daily-bar CSV files with a header into the landed-line layout.
+HEADER_NAMES = ("Date", "open", "high", "low", "close", "volume")
+"""Header names of a bar file, in the order of :data:`RAW_FIELDS`."""
+
+# A cell behind its comma: quoted text with doubled inner quotes, or anything up to the next comma.
+_CELL = r',((?:"[^"]*(?:""[^"]*)*")?[^,]*)'
+
+
+def _cells(line: Column) -> Column:
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
+    return F.transform(
+        cells,
+        lambda c: F.when(
+            c.startswith('"'), F.replace(F.regexp_replace(c, r'^"([^"]*(?:""[^"]*)*)"', "$1"), F.lit('""'), F.lit('"'))
+        ).otherwise(c),
+    )
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of a folder as one row: ``file_name`` and its whole text, ``body``.
+
+    A folder partitioned by ``file_name`` keeps those names; otherwise each file
+    goes by its own.
+    """
+    files = spark.read.text(path, wholetext=True)
+    name = F.col("file_name") if "file_name" in files.columns else F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1)
+    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+
+
+def bound_headers(files: DataFrame) -> DataFrame:
+    """Each file with its data ``lines`` and ``at``, the 1-based place of each of :data:`HEADER_NAMES` (0 if missing).
 
-    Every field is read as text and bound by its trimmed, lower-cased header
-    name, so column order in the file does not matter.  ``file_name`` comes from
-    the file metadata (the symbol is its text before the first underscore) and
-    ``landed_at`` from the file modification time.  ``line_no`` is not known
-    from a CSV scan and is left NULL.
+    The first line that is not blank is the header.  A leading byte-order mark
+    is dropped, and names are trimmed.  A null or empty text misses every name.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    renamed = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    cols = [F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in RAW_FIELDS]
-    return renamed.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *cols,
+    text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
+    lines = F.filter(F.split(text, "\r?\n"), lambda line: F.trim(line) != "")
+    header = F.transform(_cells(F.coalesce(F.get("lines", F.lit(0)), F.lit(""))), lambda c: F.trim(c))
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("header", header)
+        .select(
+            "file_name",
+            F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))).alias("lines"),
+            F.array(*[F.array_position("header", n) for n in HEADER_NAMES]).alias("at"),
+        )
     )
+
+
+def missing_columns(headers: DataFrame) -> DataFrame:
+    """The files of :func:`bound_headers` that lack a column, with the names they lack."""
+    lacking = [F.when(F.get("at", F.lit(i)) == 0, F.lit(n)) for i, n in enumerate(HEADER_NAMES)]
+    return headers.select("file_name", F.array_compact(F.array(*lacking)).alias("missing")).where(F.size("missing") > 0)
+
+
+def csv_lines(headers: DataFrame) -> DataFrame:
+    """The data lines of complete files as landed lines: ``file_name`` and the six text fields.
+
+    Each file's own header says where its fields stand, so files with different
+    column orders mix freely.  Missing last cells are null.
+    """
+    lines = headers.where(~F.array_contains("at", 0)).select("file_name", "at", F.explode("lines").alias("line"))
+    cells = lines.select("file_name", "at", _cells(F.col("line")).alias("cells"))
+    return cells.select(
+        "file_name",
+        *[F.get("cells", (F.get("at", F.lit(i)) - 1).cast("int")).alias(c) for i, c in enumerate(RAW_FIELDS)],
+    )
+
+
+def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of daily-bar CSV files, each file read by its own header."""
+    return csv_lines(bound_headers(read_csv_files(spark, path)))

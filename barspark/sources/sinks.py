@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
+
+from barspark import FEATURES
 
 BAR_SCHEMA = StructType(
     [
@@ -25,6 +27,16 @@ BAR_SCHEMA = StructType(
     ]
 )
 
+FEATURE_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("row_no", IntegerType()),
+        StructField("date", DateType()),
+        *[StructField(c, DoubleType()) for c in ("open", "high", "low", "close", "volume")],
+        *[StructField(c, DoubleType()) for c in FEATURES if c not in BAR_SCHEMA.fieldNames()],
+    ]
+)
+
 
 def write_partitioned(
     df: DataFrame,
@@ -78,3 +90,20 @@ def read_bars(spark: SparkSession, path: str, schema: StructType = BAR_SCHEMA) -
     A row without a date marks a symbol that was refreshed; it is no bar.
     """
     return spark.read.schema(schema).parquet(path).where("date is not null").select(*schema.fieldNames())
+
+
+def write_features(features: DataFrame, path: str, replace: str = "all", symbols: DataFrame | None = None) -> None:
+    """Write a feature table partitioned by symbol, for training and scoring to read.
+
+    ``symbols`` names symbols whose old rows go even if ``features`` holds none
+    of theirs: each gets a row without ``row_no``, which :func:`read_features` skips.
+    """
+    rows = features.select(*FEATURE_SCHEMA.fieldNames())
+    if symbols is not None:
+        rows = rows.unionByName(symbols.select("symbol").distinct(), allowMissingColumns=True)
+    write_partitioned(rows, path, ["symbol"], sort_by=["row_no"], replace=replace)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a kept feature table back."""
+    return spark.read.schema(FEATURE_SCHEMA).parquet(path).where("row_no is not null").select(*FEATURE_SCHEMA.fieldNames())
