@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barspark.llm.components import connected_components
+from barspark.llm.shingles import mix
 from barspark.llm.tables import read_table, saved
 
 COSINE = 0.93
-TABLES = 32
-CELLS = 6
-CELL_WIDTH = 1.0
+#: A vector meets one at the threshold in some table with probability 0.99, and an unrelated one with 0.0006.
+TABLES = 60
+CELLS = 16
+CELL_WIDTH = 2.0
 SEED = 11
 #: Vectors that one side of a matrix product holds.
 BLOCK = 1024
@@ -49,7 +51,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Class id and one bucket hash per table, from unit vectors; vectors of another size never meet."""
+    """Class id and one bucket hash per table, from unit vectors and label hashes; other sizes and labels never meet."""
     place = np.random.default_rng(SEED).integers(1, 1 << 63, CELLS, np.uint64) | np.uint64(1)
     for batch in batches:
         sizes = batch.column(1).value_lengths().to_numpy()
@@ -57,8 +59,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.filter(pa.array(sizes == size))
             ways, offsets = directions(int(size))
             cells = np.floor((_matrix(rows.column(1)) @ ways + offsets) / CELL_WIDTH).astype(np.int64).view(np.uint64)
-            hashed = (cells.reshape(-1, TABLES, CELLS) * place).sum(axis=2)
-            hashed = (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(TABLES, dtype=np.uint64)
+            hashed = mix((cells.reshape(-1, TABLES, CELLS) * place).sum(axis=2) + np.arange(TABLES, dtype=np.uint64))
+            hashed = mix(hashed ^ rows.column(2).to_numpy().view(np.uint64)[:, None])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.ListArray.from_arrays(np.arange(0, hashed.size + 1, TABLES, dtype=np.int32), hashed.reshape(-1).view(np.int64))],
                 names=["class_id", "buckets"],
@@ -146,9 +148,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     usable = saved(usable.withColumn("digest", F.xxhash64("label", "unit")), "unit-vectors")
     classes = saved(usable.groupBy("label", "unit", "digest").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
 
-    members = classes.select("class_id", "unit").mapInArrow(_buckets, "class_id long, buckets array<long>")
-    members = members.join(classes.select("class_id", "label"), "class_id").select("class_id", F.explode("buckets").alias("of"), "label")
-    members = members.select("class_id", F.xxhash64("of", "label").alias("bucket"))
+    members = classes.select("class_id", "unit", F.xxhash64("label")).mapInArrow(_buckets, "class_id long, buckets array<long>")
+    members = members.select("class_id", F.explode("buckets").alias("bucket"))
     least = members.groupBy("bucket").agg(F.min("class_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(members.join(least, "bucket"), "vector-buckets")
     stars = saved(_linked(members.select(F.col("class_id").alias("a"), "b").where("a <> b").distinct(), classes, cosine), "star-links")
