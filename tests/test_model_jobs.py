@@ -8,6 +8,7 @@ import pytest
 
 from barspark import FEATURES
 from barspark.models import forest
+from barspark.models.saved import load_linear, load_recurrent
 from barspark.plans import scoring, training
 
 
@@ -29,6 +30,10 @@ def test_forest_explains_test_closes_and_logs_what_it_used(spark, small):
     shares = {r.feature: r.importance for r in fitted.importances(spark).collect()}
     assert set(shares) == set(FEATURES)
     assert min(shares.values()) >= 0 and sum(shares.values()) == pytest.approx(1, abs=1e-9)
+    saved = ws.model("random_forest")
+    assert {r.feature: r.importance for r in training.feature_importances(spark, small, saved).collect()} == shares
+    top = [(r["rank"], r.feature) for r in training.top_features(spark, small, saved, k=3).orderBy("rank").collect()]
+    assert top == list(enumerate(sorted(shares, key=lambda f: (-shares[f], f))[:3], 1))
     feats.unpersist()
 
 
@@ -43,3 +48,23 @@ def test_aligned_predictions_equal_those_of_each_model(spark, small):
     symbols = both.select("symbol").distinct().count()
     assert both.where("sequence is null").count() == 5 * symbols
     both.unpersist()
+
+
+def test_session_trains_logs_and_keeps_the_best_of_three_models(spark, small, monkeypatch):
+    ws = training.new_workspace(spark, "session_test")
+    monkeypatch.setattr(training, "new_workspace", lambda *_: ws)
+    scores = {r.model_type: r for r in training.train_and_select(spark, small).collect()}
+    assert set(scores) == {"linear_regression", "random_forest", "lstm"}
+    best = min(scores.values(), key=lambda r: r.test_rmse)
+    assert [r.model_type for r in scores.values() if r.is_best] == [best.model_type] == ["linear_regression"]
+    assert load_linear(spark.read.parquet(f"{ws.root}/best_model"), 0) == load_linear(spark.read.parquet(ws.model("linear_regression")), 0)
+
+    runs = {r.model_type: r for r in spark.read.parquet(ws.runs).collect()}
+    assert {t: r.test_rmse for t, r in runs.items()} == {t: r.test_rmse for t, r in scores.items()}
+    epochs = sorted(spark.read.parquet(f"{ws.root}/epochs").collect(), key=lambda r: r.epoch)
+    first = epochs[0].epoch
+    assert [r.epoch for r in epochs] == list(range(first, first + len(epochs))) and 1 <= len(epochs) <= 50
+    least = min(epochs, key=lambda r: r.val_loss).epoch
+    assert len(epochs) == 50 or epochs[-1].epoch - least == 10
+    assert {r.run_id for r in epochs} == {runs["lstm"].run_id}
+    assert load_recurrent(spark.read.parquet(ws.model("lstm")), 0).lookback == 5
