@@ -50,6 +50,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scale the vectors of the last column to length 1; zero vectors and those with a null or non-finite number go."""
+    for batch in batches:
+        sizes = batch.column(2).value_lengths().to_numpy()
+        for size in np.unique(sizes):
+            rows = batch.filter(pa.array(sizes == size))
+            values = _matrix(rows.column(2))
+            largest = np.abs(values).max(axis=1)
+            good = np.isfinite(largest) & (largest > 0)
+            # Scaled by the largest part first, so that squares neither overflow nor vanish.
+            values = values[good] / largest[good, None]
+            values = values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None] + 0.0
+            unit = pa.ListArray.from_arrays(np.arange(0, values.size + 1, size, dtype=np.int32), values.reshape(-1))
+            rows = rows.filter(pa.array(good))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], unit], names=batch.schema.names)
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Class id and one bucket hash per table, from unit vectors and label hashes; other sizes and labels never meet."""
     place = np.random.default_rng(SEED).integers(1, 1 << 63, CELLS, np.uint64) | np.uint64(1)
@@ -134,17 +151,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     zero, or hold a null or non-finite number, and rows with a null id or label,
     link with nothing.  Ids are expected to be unique.
     """
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), "label")
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform("v", F.abs))
-    # Scaled by the largest part first, so that squares neither overflow nor vanish.
-    scaled = F.transform("v", lambda x: x / F.col("largest"))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    usable = (
-        given.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("v").isNotNull() & (F.size("v") > 0) & finite)
-        .withColumn("largest", largest).where("largest > 0").withColumn("scaled", scaled)
-        .withColumn("norm", norm).select("vec_id", "label", F.transform("scaled", lambda x: x / F.col("norm") + F.lit(0.0)).alias("unit"))
-    )
+    given = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("unit"))
+    labelled = given.where("vec_id is not null and label is not null and size(unit) > 0")
+    usable = labelled.mapInArrow(_unit_vectors, given.schema)
     usable = saved(usable.withColumn("digest", F.xxhash64("label", "unit")), "unit-vectors")
     classes = saved(usable.groupBy("label", "unit", "digest").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
 
