@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +161,21 @@ def test_licences_by_line_and_as_whole(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_wrapped_and_untitled(spark):
+    by_name = dict(reversed([x for x in licences.KNOWN_LICENCES if len(x[1]) > 200]))
+    wrapped = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+    untitled = {name: text.split("License\n\n")[-1] for name, text in by_name.items()}
+    cases = [(name, wrapped(text, width)) for name, text in untitled.items() for width in range(60, 81, 4)]
+    cases += [("MIT", "The MIT License (MIT)\n\nCopyright (c) 2001 Somebody\n\n" + wrapped(untitled["MIT"], 78))]
+    cases += [("ISC", "Copyright 2001 Somebody\n\n" + untitled["ISC"].replace("copyright notice and", "\ncopyright notice and"))]
+    bsd = untitled["BSD-3-Clause"].replace("the copyright holder nor", "Some Company, Inc. nor").replace("1. ", "* ").replace("2. ", "* ")
+    cases += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2001, Somebody\nAll rights reserved.\n\n" + wrapped(bsd, 79))]
+    cases += licences.whole_licences()
+    cases += [(None, "Copyright (c) 2001 Somebody\n\nMIT License"), (None, untitled["MIT"].replace("free of charge", "for a fee"))]
+    found = licences.licensed(docs_of(spark, [text for _, text in cases]), licences.known_licences(spark)).collect()
+    assert {x.doc_id: x.whole for x in found} == {i: name for i, (name, _) in enumerate(cases)}
+
+
 def test_token_counts_match_plain_dynamic_programming():
     r = random.Random(5)
     pieces = {"".join(r.choice("abc") for _ in range(r.randrange(1, 5))): -r.random() * 9 for _ in range(40)} | {"▁": -3.0, "▁a": -2.0}
