@@ -3,22 +3,28 @@
 A seed is a fixed mask over consecutive words: some positions count, the others
 may hold anything.  Every masked window of the benchmark and of the documents is
 hashed.  A common hash proposes an alignment of the document with the item,
-which is then compared word by word, so a passage with substituted words is
-found as long as one mask falls on words that are unchanged.
+which is then compared word by word, together with the alignments a few words
+further on.  So a passage with substituted, inserted or missing words is found as
+long as one mask falls on words that are unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barspark.llm.tables import only_ids, read_table, saved
 
-#: Word positions that count in each mask.  All masks hold seven words.
-MASKS = ((0, 1, 2, 3, 4, 5, 6), (0, 1, 3, 4, 6, 8, 9), (0, 2, 3, 5, 7, 8, 11))
+#: Word positions that count in each mask.  The last two fall on unchanged words wherever up to 30% of the words are
+#: replaced in a pattern that recurs every ten words or sooner, in passages of 20 words or more.
+MASKS = ((0, 1, 2, 3, 4, 5, 6), (0, 1, 3, 4, 6, 8, 9), (0, 2, 3, 5, 7, 8, 11), (0, 1, 2, 5, 8, 10), (0, 1, 3, 7, 8, 10))
 #: Share of an item's words, and number of words, that must agree.
 LEAST_SHARE = 0.7
 LEAST_WORDS = 8
+#: A part of an item is enough if so many words agree within a stretch of so many.
+PART_WORDS, PART_STRETCH = 13, 18
+#: Most words inserted or missing between two alignments that are counted together.
+MOST_SHIFT = 10
 
 #: Most hashes of benchmark windows that are sent to every executor (16 bytes each).
 BROADCAST_SEEDS = 4_000_000
@@ -53,9 +59,11 @@ def seeds(texts: DataFrame, name: str) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, least_words: int = LEAST_WORDS) -> DataFrame:
     """A row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``at``, ``matched`` and ``item_words``.
 
-    An item is found if, at one alignment, at least ``least_share`` of its words
-    stand at their places in the document, and at least ``least_words`` of them.
-    ``at`` is the document's word where the best alignment begins (negative if
+    An item is found if at least ``least_share`` of its words stand at their places
+    in the document, and at least ``least_words`` of them, or if a part of it does:
+    :data:`PART_WORDS` words within :data:`PART_STRETCH`.  Places may shift by up to
+    :data:`MOST_SHIFT` words within the item.  ``at`` is the document's word where
+    the best alignment begins, the first of those counted together (negative if
     the item's beginning is cut off).  Reads ``doc_id`` and ``text`` of ``docs``,
     ``item_id`` and ``text`` of ``benchmark``.  Null texts and ids hold nothing
     and items of fewer than ``least_words`` words are never found; repeated rows
@@ -71,16 +79,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
         "seed-hits",
     )
     hit_texts = as_words(only_ids(texts, hits, "doc_id"))
+    further = Window.partitionBy("doc_id", "item_id").orderBy("at").rangeBetween(0, MOST_SHIFT)
+    aligned = hits.withColumn("places", F.collect_set("at").over(further))
     item_words = F.col("item_words")
-    placed = F.transform(item_words, lambda w, i: (F.get(F.col("words"), i + F.col("at")) == w) & (i + F.col("at") >= 0))
-    matched = F.size(F.filter(placed, lambda same: F.coalesce(same, F.lit(False))))
-    compared = (
-        hits.join(hit_texts, "doc_id").join(items.withColumnRenamed("words", "item_words"), "item_id")
-        .select("doc_id", "item_id", "at", matched.alias("matched"), F.size(item_words).alias("item_words"))
-        .where((F.col("matched") >= least_words) & (F.col("matched") >= F.col("item_words") * least_share))
+    stands = lambda w, i: F.exists("places", lambda at: F.coalesce((i + at >= 0) & (F.get(F.col("words"), i + at) == w), F.lit(False)))
+    agreeing = F.array_compact(F.transform(item_words, lambda w, i: F.when(stands(w, i), i)))
+
+    def compared(at: Column) -> Column:
+        part = F.exists(F.transform(at, lambda p, k: F.get(at, k + PART_WORDS - 1) - p), lambda length: F.coalesce(length < PART_STRETCH, F.lit(False)))
+        whole = (F.size(at) >= least_words) & (F.size(at) >= F.size(item_words) * least_share)
+        return F.struct((whole | part).alias("found"), F.size(at).alias("matched"), (-F.col("at")).alias("before"), F.size(item_words).alias("item_words"))
+
+    # The positions are bound to a variable, so that they are worked out once.
+    best = (
+        aligned.join(hit_texts, "doc_id").join(items.withColumnRenamed("words", "item_words"), "item_id")
+        .groupBy("doc_id", "item_id").agg(F.max(F.transform(F.array(agreeing), compared)[0]).alias("best"))
     )
-    best = compared.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", -F.col("at"), "item_words")).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("at"), "best.matched", "best.item_words")
+    return best.where("best.found").select("doc_id", "item_id", (-F.col("best.before")).alias("at"), "best.matched", "best.item_words")
 
 
 def documents_with_benchmark_items(spark: SparkSession, root: str) -> DataFrame:

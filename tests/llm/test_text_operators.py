@@ -226,6 +226,19 @@ def test_benchmark_items_with_substituted_words(spark):
     assert got == {(1, 0): (30, 24), (2, 1): (3, 22), (3, 2): (0, 24), (5, 4): (0, 24), (5, 5): (24, 24)}
 
 
+def test_benchmark_items_in_part_or_shifted(spark):
+    r = random.Random(7)
+    items = [sentence(r, 59)] + [sentence(r, 24) for _ in range(3)]
+    part, longer, shorter, fourth = (item.split() for item in items)
+    texts = [
+        f"{sentence(r, 20)} {' '.join(part[10:50])} {sentence(r, 20)}", " ".join(longer[:12] + ["more"] + longer[12:]),
+        " ".join(shorter[:12] + shorter[13:]), " ".join("other" if i % 4 == 3 else w for i, w in enumerate(fourth)),
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(x.doc_id, x.item_id): x.matched for x in decontamination.contaminated(docs_of(spark, texts), benchmark).collect()}
+    assert got == {(0, 0): 40, (1, 1): 24, (2, 2): 23, (3, 3): 18}
+
+
 def test_network_gradients_match_differences():
     r = np.random.default_rng(0)
     network = language.ByteNetwork.random(["a", "b", "c"], units=3, seed=1)
