@@ -1,8 +1,12 @@
 """Removing passages that other documents, or the same one, already hold.
 
 Texts are cut into units: lines, and within a line its sentences, so that a
-passage is found wherever it stands.  Each unit is normalised and hashed.  A digest keeps its earliest occurrence, by
-document id and then place; all later ones go.  Digests are counted with partial
+passage is found wherever it stands.  Sentences and lines too short to count
+alone are joined with their short neighbours: the least stretch with enough
+words that begins at each, and the least that ends there, are units too, so that
+lists and verse are found wherever a shared part begins.  Each unit is normalised
+and hashed.  A digest keeps its earliest occurrence, by document id and then
+place; all later ones go.  Digests are counted with partial
 aggregation, so a unit that a third of all documents share costs a row per task,
 and only digests that occur twice are joined back to their units.
 """
@@ -11,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +25,7 @@ from pyspark.sql import functions as F
 
 from barspark.llm.tables import read_table, saved
 
-#: Shorter units (headings, list marks, single words) repeat by chance and stay.
+#: Shorter units (headings, list marks, single words) repeat by chance and count only together with short neighbours.
 LEAST_WORDS = 5
 
 # A unit ends behind a line break, or behind the space after a sentence's closing mark.
@@ -27,10 +33,33 @@ _BREAK = re.compile(r"(?<=\n)|(?<=[.!?] )(?!\n)")
 _WORD = re.compile(r"[^\W_]+")
 
 
-def digest(part: str, least_words: int = LEAST_WORDS) -> bytes | None:
-    """Digest of a unit's words, whatever their case and the marks between them; None for fewer than ``least_words``."""
-    words = _WORD.findall(part.lower())
-    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if len(words) >= least_words else None
+def digest(words: list[str]) -> bytes:
+    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+
+
+def joined(short: list[tuple[int, int, list[str]]], least_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Least stretches of at least ``least_words`` words that begin or end with each of the neighbouring ``short`` parts."""
+    sums = list(accumulate((len(words) for _, _, words in short), initial=0))
+    begun = {(i, bisect_left(sums, total + least_words)) for i, total in enumerate(sums)}
+    ended = {(bisect_right(sums, total - least_words) - 1, j) for j, total in enumerate(sums)}
+    for i, j in begun | ended:
+        if i >= 0 and j < len(sums):
+            yield short[i][0], short[j - 1][1], digest([w for _, _, words in short[i:j] for w in words])
+
+
+def text_units(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """``start``, ``end`` and digest of the units of a text; parts without words do not separate short neighbours."""
+    end, short = 0, []
+    for part in _BREAK.split(text):
+        start, end = end, end + len(part)
+        words = _WORD.findall(part.lower())
+        if len(words) >= least_words:
+            yield start, end, digest(words)
+            yield from joined(short, least_words)
+            short = []
+        elif words:
+            short.append((start, end, words))
+    yield from joined(short, least_words)
 
 
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -42,14 +71,11 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             ids, starts, ends, digests = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                end = 0
-                for part in _BREAK.split(text.as_py()):
-                    start, end = end, end + len(part)
-                    if (hashed := digest(part, least_words)) is not None:
-                        ids.append(doc_id)
-                        starts.append(start)
-                        ends.append(end)
-                        digests.append(hashed)
+                for start, end, hashed in text_units(text.as_py(), least_words):
+                    ids.append(doc_id)
+                    starts.append(start)
+                    ends.append(end)
+                    digests.append(hashed)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
                 names=["doc_id", "start", "end", "digest"],
@@ -65,26 +91,27 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     Units are equal if they have the same words in the same order, whatever
     their case and punctuation.  Reads ``doc_id`` and ``text``; null texts and
     rows with a null id have no units.  Repeated
-    rows with one id are one document: their equal units all stay.
+    rows with one id are one document: their equal units all stay.  Joined units
+    may overlap; one that overlaps the occurrence that stays, stays too.
     """
     found = saved(units(docs, least_words), "units")
     firsts = (
-        found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        found.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("times"))
+        .where("times > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end"))
     )
     return (
         found.join(firsts, "digest")
-        .where("doc_id <> first_doc_id or start <> first_start")
+        .where("doc_id <> first_doc_id or start >= first_end")
         .select("doc_id", "start", "end", "first_doc_id", "first_start")
     )
 
 
 def without_spans(text: str, spans: list[dict]) -> str:
-    """``text`` without ``spans`` (``start`` and ``end``, in order)."""
+    """``text`` without ``spans`` (``start`` and ``end``, by start; they may overlap)."""
     parts, at = [], 0
     for span in spans:
         parts.append(text[at : span["start"]])
-        at = span["end"]
+        at = max(at, span["end"])
     return "".join([*parts, text[at:]])
 
 

@@ -212,6 +212,13 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert repeats.deduplicated(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_parts(spark):
+    menu = "Soup\nFresh bread\n\nRoast beef. Green peas.\nApple pie\nTea\n"
+    texts = ["Today\n" + menu + "Closed on Monday\n", "The guests could choose from all of these.\n" + menu + "Nobody wanted any more after that.", "Ha! " * 7]
+    got = {x.doc_id: x.text for x in repeats.deduplicated(docs_of(spark, texts)).collect()}
+    assert got == {1: "The guests could choose from all of these.\nNobody wanted any more after that."}
+
+
 def test_benchmark_items_with_substituted_words(spark):
     r = random.Random(6)
     items = [sentence(r, 24) for _ in range(6)] + ["too short", None]
