@@ -2,8 +2,8 @@ r"""Personal data in texts: e-mail and IP addresses, card and phone numbers, dis
 
 Plain identifiers are found in the text as it stands.  Then a chain of small
 transducers rewrites disguises: look-alike letters and digits of other scripts
-become ASCII, runs of spelled digits become digits, and ``(at)`` or `` dot ``
-become ``@`` and ``.``.  Each keeps the source position of every character it
+become ASCII, spelled digits become digits, and ``(at)`` or `` dot `` become
+``@`` and ``.``, in any mix.  Each keeps the source position of every character it
 writes, so what is found in the rewritten text is reported at its place in the
 original.
 """
@@ -37,19 +37,42 @@ LOOK_ALIKES = {
     "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X", "․": ".", "‐": "-", "‑": "-",
 }
 SPELLED_DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
-#: Ends of domains that make ``name at host dot end`` an address without brackets.
-PLAIN_ENDS = ("com", "org", "net", "edu", "gov", "info", "io")
+#: Ends of domains that make ``name at host dot end`` an address without brackets, whatever the words around it.
+PLAIN_ENDS = frozenset("com org net edu gov info io".split())
+#: Country ends that are English words too; they count only if no further word follows.
+WORD_ENDS = frozenset("am as at be by do in is it me my no so to us".split())
+DOMAIN_ENDS = PLAIN_ENDS | WORD_ENDS | frozenset(
+    "ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl cm cn co cr "
+    "cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk "
+    "hm hn hr ht hu id ie il im iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md mg mh mk "
+    "ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro "
+    "rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz "
+    "va vc ve vg vi vn vu wf ws ye yt za zm zw "
+    "aero agency app arpa asia berlin biz blog cat cloud club coop dev digital email gmbh guru int jobs live mil mobi museum name news "
+    "online page paris post pro shop site solutions space store systems tech tel top travel website wiki work world xyz zone".split()
+)
+#: Words before `` dot `` that speak of a dot, not of a host.
+NOT_HOSTS = frozenset("a an any each every her his its my one our some that the their this your".split())
 
 # Greek, Cyrillic, dots and hyphens of other kinds, mathematical and full-width forms, digits of other scripts.
 _FOREIGN = re.compile("[Ͱ-ԯ٠-٩۰-۹०-९‐‑․！-～\U0001d400-\U0001d7ff]")
-_SPELLED = re.compile(rf"\b(?:{'|'.join(SPELLED_DIGITS)})(?:[\x20-]+(?:{'|'.join(SPELLED_DIGITS)})\b)+", re.IGNORECASE)
+_ONE_DIGIT = rf"(?:{'|'.join(SPELLED_DIGITS)})"
+# Two or more in a row, or one beside figures; behind the last figure only if no further word follows.
+_SPELLED = re.compile(
+    rf"\b{_ONE_DIGIT}(?:[\x20-]+{_ONE_DIGIT}\b)+|\b{_ONE_DIGIT}(?=[\x20-]?[0-9])|(?:(?<=[0-9])|(?<=[0-9][\x20-])){_ONE_DIGIT}\b(?!\x20*[^\W\d_])",
+    re.IGNORECASE,
+)
 _DIGIT_WORD = re.compile(r"[A-Za-z]+")
 _BRACKETED = re.compile(r"[\x20]*[\[({<][\x20]*(at|dot)[\x20]*[\])}>][\x20]*", re.IGNORECASE)
-_PLAIN = re.compile(
-    rf"[A-Za-z0-9._%+-]+(?P<at>\x20+at\x20+)[A-Za-z0-9-]+(?:(?:\x20+dot\x20+|\.)[A-Za-z0-9-]+)*?\x20+dot\x20+(?:{'|'.join(PLAIN_ENDS)})\b",
+_ADDRESS = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?P<local>[A-Za-z0-9._%+-]+(?:\x20+dot\x20+[A-Za-z0-9._%+-]+)*)(?P<at>@|\x20+at\x20+)"
+    r"(?P<host>[A-Za-z0-9-]+)(?:(?:\x20+dot\x20+|\.)[A-Za-z0-9-]+)+",
     re.IGNORECASE,
 )
+_DOT = re.compile(r"(?P<dot>\x20+dot\x20+|\.)(?P<label>[A-Za-z0-9-]+)", re.IGNORECASE)
 _PLAIN_DOT = re.compile(r"\x20+dot\x20+", re.IGNORECASE)
+_DOT_IN_NUMBER = re.compile(r"(?<=[0-9])\x20+dot\x20+(?=[0-9])", re.IGNORECASE)
+_WORD_FOLLOWS = re.compile(r"\x20+[^\W\d_]")
 # One cheap look for each disguise; a text without any is not rewritten.
 _DISGUISES = re.compile(r"[\[({<]\x20*(?:at|dot)\x20*[\])}>]|\x20dot\x20", re.IGNORECASE)
 
@@ -136,6 +159,35 @@ def _spelled(m: re.Match) -> list[tuple[int, int, str]]:
     return changes
 
 
+def _spelled_addresses(new: Rewritten) -> list[tuple[int, int, str]]:
+    """Changes that turn spelled addresses into plain ones, once brackets are undone."""
+    text, changes, at = new.text, [], 0
+    while m := _ADDRESS.search(text, at):
+        explicit = m["at"] == "@"
+        dots = list(_DOT.finditer(text, m.end("host"), m.end()))
+        while dots and dots[-1]["dot"] != "." and not _ends_domain(text, m["host"].lower(), dots, explicit):
+            dots.pop()
+        # A plain `` at `` before a plain domain is how prose names a site.
+        hidden = any(d["dot"] != "." or new.ends[d.start()] - new.starts[d.start()] > 1 for d in dots)
+        if not dots or not (explicit or hidden):
+            at = m.end("at")
+            continue
+        changes += [(*d.span(), ".") for d in _PLAIN_DOT.finditer(text, m.start(), m.end("local"))]
+        changes += [] if explicit else [(*m.span("at"), "@")]
+        changes += [(*d.span("dot"), ".") for d in dots if d["dot"] != "."]
+        at = dots[-1].end()
+    return changes
+
+
+def _ends_domain(text: str, host: str, dots: list[re.Match], explicit: bool) -> bool:
+    end = dots[-1]["label"].lower()
+    if explicit and len(dots) == 1:
+        return len(end) > 1 and end.isalpha()
+    if end in PLAIN_ENDS:
+        return True
+    return end in DOMAIN_ENDS and host not in NOT_HOSTS and not (end in WORD_ENDS and _WORD_FOLLOWS.match(text, dots[-1].end()))
+
+
 def disguised(text: str) -> list[Span]:
     """Identifiers that show only once disguises are undone, at their place in ``text``."""
     foreign = not text.isascii() and _FOREIGN.search(text)
@@ -147,18 +199,15 @@ def disguised(text: str) -> list[Span]:
         new.replace([(m.start(), m.end(), _latin(m[0])) for m in _FOREIGN.finditer(new.text)])
     new.replace([change for m in _SPELLED.finditer(new.text) for change in _spelled(m)])
     new.replace([(m.start(), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(new.text)])
-    plain = []
-    for m in _PLAIN.finditer(new.text):
-        plain.append((*m.span("at"), "@"))
-        plain += [(*dot.span(), ".") for dot in _PLAIN_DOT.finditer(new.text, m.end("at"), m.end())]
-    new.replace(plain)
+    new.replace([(*m.span(), ".") for m in _DOT_IN_NUMBER.finditer(new.text)])
+    new.replace(_spelled_addresses(new))
     if new.text == text:
         return []
     return [(kind, new.starts[start], max(new.ends[start:end])) for kind, start, end in identifiers(new.text)]
 
 
 def personal_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: those and disguised ones that overlap none of their kind."""
+    """Plain spans, and all spans: those and disguised ones, where of two that overlap in a kind the longer one counts."""
     if not text:
         return [], []
     plain = identifiers(text)
@@ -166,16 +215,22 @@ def personal_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not more:
         return plain, plain
     # Disguised spans come in order, so one walk per kind finds the overlaps.
-    added = []
+    spans = []
     for kind in KINDS:
         own = [s for s in plain if s[0] == kind]
         at = 0
         for span in (s for s in more if s[0] == kind):
             while at < len(own) and own[at][2] <= span[1]:
+                spans.append(own[at])
                 at += 1
-            if at == len(own) or own[at][1] >= span[2]:
-                added.append(span)
-    return plain, sorted(plain + added, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
+            last = at
+            while last < len(own) and own[last][1] < span[2]:
+                last += 1
+            if all(span[1] <= start and end <= span[2] and (start, end) != span[1:] for _, start, end in own[at:last]):
+                spans.append(span)
+                at = last
+        spans += own[at:]
+    return plain, sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
 def _joined(spans: list[Span]) -> str:

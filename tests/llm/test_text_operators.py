@@ -134,6 +134,23 @@ def test_personal_data_plain_and_disguised():
         assert personal_data.personal_spans(clean)[1] == []
 
 
+def test_personal_data_in_mixed_disguises():
+    """All addresses and numbers are made up for the test."""
+    for address in (
+        "jane at example dot de", "jane at example dot fr", "jane at example dot co dot uk", "jane [at] example dot com", "jane@example dot com",
+        "jane at example [dot] com", "john [dot] smith@example.com", "john dot smith at mail.example dot es", "jane (at) example.photography",
+    ):
+        text = f"write to {address}, please"
+        assert [(k, text[a:b]) for k, a, b in personal_data.personal_spans(text)[1]] == [("email", address)], address
+    for number in ("4111 one111 1111 1111", "4111 1111 one 111 1111", "4111 1111 1111 111 one"):
+        text = f"card {number}."
+        assert [(k, text[a:b]) for k, a, b in personal_data.personal_spans(text)[1]] == [("card", number)], number
+    for clean in ("look at the dot in the middle", "we met at Red Dot in Berlin", "see us at example.com today", "at noon dot the i"):
+        assert personal_data.personal_spans(clean)[1] == [], clean
+    text = "call +44 20 7946 0958 one day, or jane@example.com dot the i"
+    assert personal_data.personal_spans(text)[0] == personal_data.personal_spans(text)[1]
+
+
 def test_plain_identifiers_match_their_patterns():
     """The search from each ``@`` finds what a plain left-to-right search finds."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
