@@ -4,6 +4,7 @@ A text is cut at white space into pre-tokens.  The distinct pre-tokens of a
 batch go into a trie, and the best segmentation of every prefix is worked out
 once, however many pre-tokens start with it.  The node where a pre-token ends
 stores its number of tokens; a text's count is the sum over its pre-tokens.
+Long pre-tokens are scored in the same way, but apart and without being stored.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import math
 import os
 from array import array
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from barspark.llm.tables import read_table
 WORD_START = "▁"
 #: Nodes that a worker keeps between batches before it starts a new trie.
 MOST_NODES = 1_500_000
-#: Characters of a pre-token that are segmented together; longer runs are cut there.
+#: Longer pre-tokens rarely share a prefix and stay out of the trie.
 MOST_CHARACTERS = 256
 
 
@@ -57,6 +59,7 @@ class TokenTrie:
         # where a stretch of a word is not among them, no longer one is a piece.
         self.ends: dict[str, float | None] = {piece[i:]: None for piece in pieces for i in range(1, len(piece))}
         self.ends.update(pieces)
+        self.longest = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - 10
         self.clear()
 
@@ -78,22 +81,38 @@ class TokenTrie:
             node = following
         return self.tokens[node]
 
+    def count(self, word: str) -> int:
+        """Number of tokens of ``word``; a long one leaves nothing in the trie."""
+        if len(word) <= MOST_CHARACTERS:
+            return self.insert(word)
+        # No piece reaches further back than the longest one, so older scores are dropped.
+        before = deque([(0.0, 0)], self.longest)
+        for end in range(1, len(word) + 1):
+            before.append(self._best(word, end, before.__getitem__, len(before)))
+        return before[-1][1]
+
     def _scored(self, word: str, end: int, path: list[int]) -> int:
-        scores, tokens, ends = self.scores, self.tokens, self.ends
+        score, fewest = self._best(word, end, lambda back: (self.scores[path[back]], self.tokens[path[back]]), end)
+        self.scores.append(score)
+        self.tokens.append(fewest)
+        return len(self.scores) - 1
+
+    def _best(self, word: str, end: int, before: Callable[[int], tuple[float, int]], reach: int) -> tuple[float, int]:
+        """Best score of ``word[:end]`` and its number of tokens; ``before(-n)`` has those of the prefix ``n`` characters shorter."""
+        ends = self.ends
         size = 1 if word[end - 1] < "\x80" else len(word[end - 1].encode("utf-8", "surrogatepass"))
-        best, fewest = scores[path[end - 1]] + self.unknown * size, tokens[path[end - 1]] + size
-        for start in range(end - 1, -1, -1):
-            piece = ends.get(word[start:end], False)
+        score, tokens = before(-1)
+        best, fewest = score + self.unknown * size, tokens + size
+        for back in range(1, reach + 1):
+            piece = ends.get(word[end - back : end], False)
             if piece is False:
                 break
             if piece is not None:
-                before = path[start]
-                score = scores[before] + piece
-                if score > best or score == best and tokens[before] + 1 < fewest:
-                    best, fewest = score, tokens[before] + 1
-        scores.append(best)
-        tokens.append(fewest)
-        return len(scores) - 1
+                score, tokens = before(-back)
+                score += piece
+                if score > best or score == best and tokens + 1 < fewest:
+                    best, fewest = score, tokens + 1
+        return best, fewest
 
 
 def with_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -112,8 +131,7 @@ def with_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
             for value in batch.column(len(kept)):
                 words = (value.as_py() or "").split()
                 for word in set(words).difference(known):
-                    marked = WORD_START + word
-                    known[word] = sum(trie.insert(marked[i : i + MOST_CHARACTERS]) for i in range(0, len(marked), MOST_CHARACTERS))
+                    known[word] = trie.count(WORD_START + word)
                 counts.append(sum(map(known.__getitem__, words)))
                 if len(trie) > MOST_NODES:
                     trie.clear()

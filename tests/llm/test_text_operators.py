@@ -209,6 +209,16 @@ def test_token_counts_match_plain_dynamic_programming():
         assert trie.insert(word) == best[-1][1]
 
 
+def test_token_counts_of_long_words_are_not_cut():
+    r = random.Random(6)
+    pieces = {"abcdefg": -1.0, "▁abc": -1.0, "a": -3.0, "defg": -2.0, "é": -4.0} | {c: -5.0 for c in "bcdfg"}
+    for word in ("▁" + "abcdefg" * 200, "▁" + "".join(r.choice(["abcdefg", "defg", "é", "x", "a"]) for _ in range(400))):
+        trie = token_counts.TokenTrie(pieces)
+        assert trie.count(word) == token_counts.TokenTrie(pieces).insert(word)
+        assert len(trie) == 1
+    assert token_counts.TokenTrie(pieces).count("▁abcdefg" + "abcdefg" * 200) == 202
+
+
 def test_token_counts_of_odd_rows(spark):
     docs = docs_of(spark, [None, " \n", "ab ab", "b" * 3000]).withColumn("n_tokens", F.lit("old"))
     got = token_counts.with_token_counts(docs, {"▁ab": -1.0, "b": -1.0, "▁": -1.0}).orderBy("doc_id").collect()
