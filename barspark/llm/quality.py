@@ -40,14 +40,13 @@ class LabelledSpace:
     projection: np.ndarray
     vectors: np.ndarray
     votes: np.ndarray
-    prior: float
 
     def project(self, counts: np.ndarray) -> np.ndarray:
         return latent(counts, self.rarity, self.projection)
 
     def score(self, counts: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
-        """Similarity-weighted share of label 1 among the nearest labelled texts; the prior for a text without features."""
-        scores = np.full(len(counts), self.prior)
+        """Similarity-weighted share of label 1 among the nearest labelled texts, 0.5 if there are none; 0 for an empty text."""
+        scores = np.where(counts.any(axis=1), 0.5, 0.0)
         k = min(neighbours, len(self.vectors))
         for at in range(0, len(counts) if k else 0, _BLOCK):
             similar = self.project(counts[at : at + _BLOCK]) @ self.vectors.T
@@ -91,14 +90,30 @@ def trigram_counts(column: pa.Array) -> Iterator[np.ndarray]:
         yield counts
 
 
+def principal_axes(rows: np.ndarray, dimensions: int, rounds: int = 12) -> np.ndarray:
+    """The main right singular vectors of ``rows``, by repeated multiplication of a few random ones."""
+    axes = np.random.default_rng(3).standard_normal((rows.shape[1], min(dimensions + 16, rows.shape[1])), np.float32)
+    for _ in range(rounds):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turned = np.linalg.svd(rows @ axes, full_matrices=False)
+    return (axes @ turned.T[:, :dimensions]).astype(np.float32)
+
+
 def fit(counts: np.ndarray, votes: np.ndarray, dimensions: int = DIMENSIONS) -> LabelledSpace:
-    """The latent space of labelled texts: truncated SVD of their weighted counts."""
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = unit(np.log1p(counts) * rarity)
-    values, vectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    projection = vectors[:, np.argsort(-values)[:dimensions]].astype(np.float32)
-    prior = float(votes.mean()) if len(votes) else 0.5
-    return LabelledSpace(rarity, projection, latent(counts, rarity, projection), votes.astype(np.float64), prior)
+    """The latent space of labelled texts: truncated SVD of their weighted counts.
+
+    Beside ``counts`` it holds one matrix of that size at a time.
+    """
+    rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+    weighted = np.log1p(counts)
+    weighted *= rarity
+    norms = np.linalg.norm(weighted, axis=1, keepdims=True)
+    weighted /= np.where(norms > 0, norms, 1)
+    projection = principal_axes(weighted, dimensions)
+    del weighted
+    blocks = [latent(counts[at : at + _BLOCK], rarity, projection) for at in range(0, len(counts), _BLOCK)]
+    vectors = np.concatenate(blocks) if blocks else latent(counts, rarity, projection)
+    return LabelledSpace(rarity, projection, vectors, votes.astype(np.float64))
 
 
 def labelled_space(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_TEXTS) -> LabelledSpace:
@@ -119,21 +134,27 @@ def labelled_space(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_T
         for batch in batches:
             at = 0
             for counts in trigram_counts(batch.column(0)):
-                packed = pa.array([row.tobytes() for row in counts], pa.binary())
-                yield pa.RecordBatch.from_arrays([packed, batch.column(1).slice(at, len(counts)).cast(pa.int32())], names=["counts", "quality"])
+                places = [np.flatnonzero(row).astype(np.uint16) for row in counts]
+                packed = [pa.array([p.tobytes() for p in places], pa.binary()), pa.array([row[p].tobytes() for row, p in zip(counts, places)], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*packed, batch.column(1).slice(at, len(counts)).cast(pa.int32())], names=["places", "counts", "quality"])
                 at += len(counts)
 
-    rows = chosen.select("text", F.col("quality").cast("int")).mapInArrow(count, "counts binary, quality int").toPandas()
-    rows = rows.sort_values(["quality", "counts"], ignore_index=True)
-    counts = np.frombuffer(b"".join(rows.counts), np.float32).reshape(-1, FEATURES)
-    return fit(counts, rows.quality.to_numpy())
+    # Only counts that aren't 0 travel, which keeps the driver's share small.
+    rows = chosen.select("text", F.col("quality").cast("int")).mapInArrow(count, "places binary, counts binary, quality int").collect()
+    rows.sort(key=lambda row: (row.quality, row.places, row.counts))
+    counts = np.zeros((len(rows), FEATURES), np.float32)
+    for row, (places, values, _) in zip(counts, rows):
+        row[np.frombuffer(places, np.uint16)] = np.frombuffer(values, np.float32)
+    votes = np.array([row.quality for row in rows], int)
+    del rows
+    return fit(counts, votes)
 
 
 def scored(docs: DataFrame, space: LabelledSpace) -> DataFrame:
     """Add ``score`` (0 to 1, higher for better texts) to ``docs``, from whole ``text`` alone.
 
-    Null texts and texts of fewer than three bytes get the share of good texts
-    among the labelled ones; without labelled texts every score is 0.5.  An
+    Null texts and texts of fewer than three bytes hold nothing worth keeping and
+    score 0; without labelled texts every other score is 0.5.  An
     input column named ``score`` is replaced; all others stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(space)

@@ -311,9 +311,9 @@ def test_quality_votes(spark):
     space = quality.labelled_space(docs, labels)
     got = {x.doc_id: x.score for x in quality.scored(docs, space).collect()}
     assert all(got[i] > 0.5 for i in range(80)) and all(got[i] < 0.3 for i in range(80, 160))
-    assert got[160] == got[161] == got[162] == pytest.approx(80 / 140)
+    assert got[160] == got[161] == got[162] == 0
     nothing = quality.labelled_space(docs, labels.limit(0))
-    assert {x.score for x in quality.scored(docs, nothing).collect()} == {0.5}
+    assert [x.score for x in quality.scored(docs, nothing).orderBy("doc_id").collect()] == [0.5] * 160 + [0] * 3
 
 
 def test_trigram_counts_cover_whole_texts():
