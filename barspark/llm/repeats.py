@@ -8,7 +8,9 @@ lists and verse are found wherever a shared part begins.  Each unit is normalise
 and hashed.  A digest keeps its earliest occurrence, by document id and then
 place; all later ones go.  Digests are counted with partial
 aggregation, so a unit that a third of all documents share costs a row per task,
-and only digests that occur twice are joined back to their units.
+and only digests that occur twice are joined back to their units.  Stock
+sentences repeat by chance, so a document loses only passages: neighbouring
+repeated units that together reach a certain length.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from barspark.llm.tables import read_table, saved
 
 #: Shorter units (headings, list marks, single words) repeat by chance and count only together with short neighbours.
 LEAST_WORDS = 5
+#: Shorter runs of repeated units stay.  A passage of 50 words or more that begins and ends within sentences still has
+#: so many in whole units, as a rule.
+PASSAGE_WORDS = 20
 
 # A unit ends behind a line break, or behind the space after a sentence's closing mark.
 _BREAK = re.compile(r"(?<=\n)|(?<=[.!?] )(?!\n)")
@@ -95,9 +100,11 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     may overlap; one that overlaps the occurrence that stays, stays too.
     """
     found = saved(units(docs, least_words), "units")
-    firsts = (
+    # Written, so that the join reads two plain tables and can split a digest that very many units share.
+    firsts = saved(
         found.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end"))
+        .where("times > 1").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), F.col("first.end").alias("first_end")),
+        "repeated-digests",
     )
     return (
         found.join(firsts, "digest")
@@ -106,28 +113,47 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     )
 
 
-def without_spans(text: str, spans: list[dict]) -> str:
-    """``text`` without ``spans`` (``start`` and ``end``, by start; they may overlap)."""
-    parts, at = [], 0
-    for span in spans:
-        parts.append(text[at : span["start"]])
-        at = max(at, span["end"])
-    return "".join([*parts, text[at:]])
+def passages(text: str, spans: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
+    """Runs of ``spans`` (by start; they may overlap) with no word between them, if they hold ``least_words`` words."""
+    runs: list[list[int]] = []
+    for start, end in spans:
+        if runs and (start <= runs[-1][1] or not _WORD.search(text, runs[-1][1], start)):
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return [(start, end) for start, end in runs if sum(1 for _ in _WORD.finditer(text, start, end)) >= least_words]
 
 
-def deduplicated(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents that lose units: ``doc_id``, the shortened ``text`` and ``removed``, the spans in the original."""
-    spans = repeated_units(docs, least_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("removed")
-    )
-    shortened = docs.select("doc_id", "text").where("text is not null").join(spans, "doc_id").select("doc_id", "text", "removed")
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without ``spans``, which are given by start and do not overlap."""
+    ends = [0, *(end for _, end in spans)]
+    return "".join(text[end:start] for end, start in zip(ends, [*(start for start, _ in spans), len(text)]))
+
+
+def deduplicated(docs: DataFrame, least_words: int = LEAST_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents that lose passages: ``doc_id``, the shortened ``text`` and ``removed``, the spans in the original.
+
+    A passage is a run of repeated units of at least ``passage_words`` words.
+    Other columns are ignored; documents that lose nothing are left out.
+    """
+    spans = repeated_units(docs, least_words).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    repeated = docs.select("doc_id", "text").where("text is not null").join(spans, "doc_id").select("doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [without_spans(t.as_py(), r.as_py()) for t, r in zip(batch.column(1), batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(2)], names=["doc_id", "text", "removed"])
-
-    return shortened.mapInArrow(cut, shortened.schema)
+            ids, texts, removed = [], [], []
+            for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                text = text.as_py()
+                if found := passages(text, [(s["start"], s["end"]) for s in spans.as_py()], passage_words):
+                    ids.append(doc_id)
+                    texts.append(without_spans(text, found))
+                    removed.append([{"start": start, "end": end} for start, end in found])
+            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            columns = [pa.array(ids, batch.schema.field(0).type), pa.array(texts, pa.string()), pa.array(removed, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "removed"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return repeated.mapInArrow(cut, f"doc_id {kind}, text string, removed array<struct<start: int, end: int>>")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
