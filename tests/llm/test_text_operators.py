@@ -232,20 +232,45 @@ def test_repeated_passages_keep_the_earliest(spark):
         shared + shared + "Too short.", None, "", "Too short.",
     ]
     docs = docs_of(spark, texts)
-    got = {x.doc_id: x for x in repeats.deduplicated(docs).collect()}
+    got = {x.doc_id: x for x in repeats.deduplicated(docs, passage_words=5).collect()}
     assert {i: x.text for i, x in got.items()} == {2: "Something new is at the end.", 3: "Too short."}
     for i, x in got.items():
-        assert all("same five words" in texts[i][s.start : s.end].lower() and s.first_doc_id == 0 for s in x.removed)
+        assert all("same five words" in texts[i][s.start : s.end].lower() for s in x.removed)
+    assert repeats.deduplicated(docs).count() == 0
     assert repeats.deduplicated(docs.limit(0)).count() == 0
 
 
 def test_repeated_passages_of_short_parts(spark):
     menu = "Soup\nFresh bread\n\nRoast beef. Green peas.\nApple pie\nTea\n"
     texts = ["Today\n" + menu + "Closed on Monday\n", "The guests could choose from all of these.\n" + menu + "Nobody wanted any more after that.", "Ha! " * 7]
-    got = {x.doc_id: x.text for x in repeats.deduplicated(docs_of(spark, texts)).collect()}
+    got = {x.doc_id: x.text for x in repeats.deduplicated(docs_of(spark, texts), passage_words=10).collect()}
     assert got == {1: "The guests could choose from all of these.\nNobody wanted any more after that."}
 
 
+def test_repeated_passages_match_brute_force(spark):
+    """Sentences of a small stock, so that documents share single ones and whole runs of them."""
+    r = random.Random(14)
+    stock = [f"{sentence(r, r.randrange(5, 12)).capitalize()}." for _ in range(60)]
+    runs = [[r.choice(stock) for _ in range(6)] for _ in range(4)]
+    parts = [[r.choice(stock) if r.random() < 0.5 else f"{sentence(r, 8)}." for _ in range(9)] + r.choice(runs) * (r.random() < 0.4) for _ in range(80)]
+    expected, first = {}, {}
+    for doc_id, sentences in enumerate(parts):
+        again = []
+        for place, one in enumerate(sentences):
+            again.append(first.setdefault(one.lower(), (doc_id, place)) != (doc_id, place))
+        kept, run = [], []
+        for one, repeated in [*zip(sentences, again), ("", False)]:
+            if repeated:
+                run.append(one)
+            else:
+                kept += [one] if len(" ".join(run).split()) >= 20 else [*run, one]
+                run = []
+        if kept[:-1] != sentences:
+            expected[doc_id] = " ".join(kept[:-1]).strip()
+    docs = docs_of(spark, [" ".join(p) for p in parts])
+    assert {x.doc_id: x.text.strip() for x in repeats.deduplicated(docs).collect()} == expected and len(expected) > 20
+
+
 def test_benchmark_items_with_substituted_words(spark):
     r = random.Random(6)
     items = [sentence(r, 24) for _ in range(6)] + ["too short", None]
@@ -257,7 +282,7 @@ def test_benchmark_items_with_substituted_words(spark):
     ]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(x.doc_id, x.item_id): (x.at, x.matched) for x in decontamination.contaminated(docs_of(spark, texts), benchmark).collect()}
-    assert got == {(1, 0): (30, 24), (2, 1): (3, 22), (3, 2): (0, 24), (5, 4): (0, 24), (5, 5): (24, 24)}
+    assert got == {(1, 0): (30, 24), (2, 1): (3, 22), (3, 2): (0, 24), (5, 4): (0, 24), (5, 5): (24, 24), (8, 6): (0, 2)}
 
 
 def test_benchmark_items_in_part_or_shifted(spark):
@@ -273,6 +298,47 @@ def test_benchmark_items_in_part_or_shifted(spark):
     assert got == {(0, 0): 40, (1, 1): 24, (2, 2): 23, (3, 3): 18}
 
 
+def plain_overlap(words, item):
+    """The most words of ``item`` that stand at one place of ``words`` or up to ten words further on, and whether it counts."""
+    best = (False, 0)
+    for at in range(-len(item) - 10, len(words)):
+        agreeing = [i for i, w in enumerate(item) if any(0 <= i + p < len(words) and words[i + p] == w for p in range(at, at + 11))]
+        whole = len(agreeing) >= max(min(len(item), 8), 0.7 * len(item)) and (len(item) > 2 or words == item)
+        best = max(best, (whole or any(b - a < 18 for a, b in zip(agreeing, agreeing[12:])), len(agreeing)))
+    return best
+
+
+def share_a_seed(words, item):
+    """Whether some mask falls on words that both have; short items need all of theirs."""
+    masks = decontamination.MASKS if len(item) >= 8 else [range(len(item))]
+    seen = {(m, *[words[at + p] for p in mask]) for m, mask in enumerate(masks) for at in range(len(words) - mask[-1])}
+    return any((m, *[item[at + p] for p in mask]) in seen for m, mask in enumerate(masks) for at in range(len(item) - mask[-1]))
+
+
+def test_benchmark_items_match_brute_force(spark):
+    r = random.Random(12)
+    items = [sentence(r, n, 900).split() for n in (1, 2, 3, 5, 7, 8, 12, 20, 24, 30, 59, 80)]
+    texts = [[], ["w1"], *items[:2]]
+    for _ in range(60):
+        text = sentence(r, r.randrange(1, 60), 900).split()
+        for item in r.sample(items, 2):
+            copy = [w if r.random() > 0.06 else "other" for w in item][r.choice((0, 0, len(item) // 3)) :]
+            text += copy + sentence(r, r.randrange(1, 30), 900).split()
+        texts.append(text)
+    benchmark = spark.createDataFrame([(i, ", ".join(w).upper()) for i, w in enumerate(items)] * 2, "item_id long, text string")
+    docs = docs_of(spark, [" ".join(t) for t in texts])
+    got = {(x.doc_id, x.item_id): x.item_words for x in decontamination.contaminated(docs.union(docs), benchmark).collect()}
+    expected = {(d, i): len(item) for d, text in enumerate(texts) for i, item in enumerate(items) if share_a_seed(text, item) and plain_overlap(text, item)[0]}
+    assert got == expected
+
+
+def test_benchmark_items_in_long_repetitive_texts(spark):
+    docs = docs_of(spark, ["so " * 30_000, "a red green, blue b"])
+    benchmark = spark.createDataFrame([(1, "so " * 24), (2, "Red green blue")], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted((x.doc_id, x.item_id, x.matched) for x in found) == [(0, 1, 24), (1, 2, 3)]
+
+
 def test_network_gradients_match_differences():
     r = np.random.default_rng(0)
     network = language.ByteNetwork.random(["a", "b", "c"], units=3, seed=1)
