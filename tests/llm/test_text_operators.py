@@ -298,21 +298,25 @@ def test_benchmark_items_in_part_or_shifted(spark):
     assert got == {(0, 0): 40, (1, 1): 24, (2, 2): 23, (3, 3): 18}
 
 
-def plain_overlap(words, item):
-    """The most words of ``item`` that stand at one place of ``words`` or up to ten words further on, and whether it counts."""
-    best = (False, 0)
-    for at in range(-len(item) - 10, len(words)):
-        agreeing = [i for i, w in enumerate(item) if any(0 <= i + p < len(words) and words[i + p] == w for p in range(at, at + 11))]
-        whole = len(agreeing) >= max(min(len(item), 8), 0.7 * len(item)) and (len(item) > 2 or words == item)
-        best = max(best, (whole or any(b - a < 18 for a, b in zip(agreeing, agreeing[12:])), len(agreeing)))
-    return best
+def seed_places(words, item):
+    """Where the item would begin for each mask whose words both have; short items need all of theirs."""
+    masks = decontamination.MASKS if len(item) >= 8 else [range(len(item))]
+    return {
+        at - i for mask in masks for at in range(len(words) - mask[-1]) for i in range(len(item) - mask[-1])
+        if all(words[at + p] == item[i + p] for p in mask)
+    }
 
 
-def share_a_seed(words, item):
-    """Whether some mask falls on words that both have; short items need all of theirs."""
-    masks = decontamination.MASKS if len(item) >= 8 else [range(len(item))]
-    seen = {(m, *[words[at + p] for p in mask]) for m, mask in enumerate(masks) for at in range(len(words) - mask[-1])}
-    return any((m, *[item[at + p] for p in mask]) in seen for m, mask in enumerate(masks) for at in range(len(item) - mask[-1]))
+def plainly_found(words, item):
+    """Whether enough of ``item`` stands at one of its places in ``words`` and those up to ten words further on."""
+    places = seed_places(words, item)
+    for first in places:
+        near = [p for p in places if first <= p <= first + 10]
+        agreeing = [i for i, w in enumerate(item) if any(0 <= i + p < len(words) and words[i + p] == w for p in near)]
+        whole = len(agreeing) >= max(min(len(item), 8), 0.7 * len(item)) and (len(item) > 2 or words == item)
+        if whole or any(b - a < 18 for a, b in zip(agreeing, agreeing[12:])):
+            return True
+    return False
 
 
 def test_benchmark_items_match_brute_force(spark):
@@ -328,7 +332,7 @@ def test_benchmark_items_match_brute_force(spark):
     benchmark = spark.createDataFrame([(i, ", ".join(w).upper()) for i, w in enumerate(items)] * 2, "item_id long, text string")
     docs = docs_of(spark, [" ".join(t) for t in texts])
     got = {(x.doc_id, x.item_id): x.item_words for x in decontamination.contaminated(docs.union(docs), benchmark).collect()}
-    expected = {(d, i): len(item) for d, text in enumerate(texts) for i, item in enumerate(items) if share_a_seed(text, item) and plain_overlap(text, item)[0]}
+    expected = {(d, i): len(item) for d, text in enumerate(texts) for i, item in enumerate(items) if plainly_found(text, item)}
     assert got == expected
 
 
