@@ -207,7 +207,11 @@ def disguised(text: str) -> list[Span]:
 
 
 def personal_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: those and disguised ones, where of two that overlap in a kind the longer one counts."""
+    """Plain spans, and all spans: the plain ones with those that only undoing a disguise shows.
+
+    A disguised span that overlaps plain ones of its kind counts if it covers
+    them and more; they stay beside it.
+    """
     if not text:
         return [], []
     plain = identifiers(text)
@@ -215,21 +219,18 @@ def personal_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not more:
         return plain, plain
     # Disguised spans come in order, so one walk per kind finds the overlaps.
-    spans = []
+    spans = list(plain)
     for kind in KINDS:
         own = [s for s in plain if s[0] == kind]
         at = 0
         for span in (s for s in more if s[0] == kind):
             while at < len(own) and own[at][2] <= span[1]:
-                spans.append(own[at])
                 at += 1
             last = at
             while last < len(own) and own[last][1] < span[2]:
                 last += 1
             if all(span[1] <= start and end <= span[2] and (start, end) != span[1:] for _, start, end in own[at:last]):
                 spans.append(span)
-                at = last
-        spans += own[at:]
     return plain, sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
