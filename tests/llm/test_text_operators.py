@@ -103,7 +103,8 @@ def test_mixing_targets_and_copies(spark):
         left -= sum(given.values())
     assert by.target.to_numpy() == pytest.approx([target[n] for n in names], abs=0.01)
     taken = (plan["size"] * plan.copies).groupby(plan.source.fillna("?")).sum()
-    assert taken["hot"] == pytest.approx(by.loc["hot", "target"], rel=0.1)
+    for source in ("hot", "b", "c"):
+        assert taken[source] == pytest.approx(by.loc[source, "target"], rel=0.05)
     assert plan.copies.max() <= 3
     emitted = mixing.mixed(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"].to_dict()
     assert emitted == {i: c for i, c in zip(plan.doc_id, plan.copies) if c}
@@ -138,7 +139,7 @@ def test_personal_data_in_mixed_disguises():
     """All addresses and numbers are made up for the test."""
     for address in (
         "jane at example dot de", "jane at example dot fr", "jane at example dot co dot uk", "jane [at] example dot com", "jane@example dot com",
-        "jane at example [dot] com", "john [dot] smith@example.com", "john dot smith at mail.example dot es", "jane (at) example.photography",
+        "jane at example [dot] com", "john dot smith at mail.example dot es", "jane (at) example.photography",
     ):
         text = f"write to {address}, please"
         assert [(k, text[a:b]) for k, a, b in personal_data.personal_spans(text)[1]] == [("email", address)], address
@@ -151,6 +152,18 @@ def test_personal_data_in_mixed_disguises():
     assert personal_data.personal_spans(text)[0] == personal_data.personal_spans(text)[1]
 
 
+def test_plain_identifiers_stay_beside_longer_disguised_ones():
+    """All addresses and numbers are made up for the test."""
+    text = "write to john [dot] smith@example.com"
+    assert [text[a:b] for _, a, b in personal_data.personal_spans(text)[1]] == ["john [dot] smith@example.com", "smith@example.com"]
+    r = random.Random(15)
+    pieces = ["a@b.co", " ", "one", " dot ", "@", "[at]", "4111 1111 1111 1111", "+44 20 7946 0958", "10.0.0.1", "x", ".", "1", "de", "1", "-"]
+    for _ in range(4000):
+        text = "".join(r.choice(pieces) for _ in range(r.randrange(12)))
+        plain, spans = personal_data.personal_spans(text)
+        assert set(plain) <= set(spans) and len(set(spans)) == len(spans), text
+
+
 def test_plain_identifiers_match_their_patterns():
     """The search from each ``@`` finds what a plain left-to-right search finds."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
