@@ -13,7 +13,8 @@ def _toward_least(links: DataFrame, larger_only: bool) -> DataFrame:
 
     With ``larger_only`` the neighbours above the node move, else those below it
     and the node itself.  The least is a partial aggregate joined back to the
-    links, so no task holds a node's whole neighbourhood.
+    links.  The links of one node, two numbers each, stream through one task of
+    that join; none is held.
     """
     if larger_only:
         around = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -156,19 +156,19 @@ def licensed(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` comes from :func:`digests`.  Without a licence ``whole`` is null
     and ``notices`` is empty, as for null and empty texts.  ``notices`` is sorted
-    and names each licence once.  Rows that share an id, or lack one, come back
-    as one row.
+    and names each licence once.  There is a row per input row, also for rows
+    that share an id or lack one.
     """
     # Canonical lines make up the canonical text, so each is worked out once.
-    plain = docs.select("doc_id", F.transform(F.split("text", "\n"), canonical).alias("lines"))
+    plain = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.transform(F.split("text", "\n"), canonical).alias("lines"))
     hashed = F.transform("lines", lambda line: F.struct(F.lit(False).alias("entire"), F.sha2(line, 256).alias("digest")))
     entire = F.struct(F.lit(True).alias("entire"), F.sha2(without_variable_parts(F.col("lines")), 256).alias("digest"))
-    units = plain.select("doc_id", F.explode_outer(F.array_append(hashed, entire)).alias("unit")).select("doc_id", "unit.entire", "unit.digest")
+    units = plain.select("doc_id", "row", F.explode_outer(F.array_append(hashed, entire)).alias("unit")).select("doc_id", "row", "unit.entire", "unit.digest")
     found = units.join(known, "digest", "left")
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("row", "doc_id").agg(
         F.min(F.when(F.col("entire"), F.col("licence_id"))).alias("whole"),
         F.sort_array(F.collect_set(F.when(~F.col("entire"), F.col("licence_id")))).alias("notices"),
-    )
+    ).drop("row")
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

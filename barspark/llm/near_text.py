@@ -202,11 +202,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = MISS) -> D
     of_class = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id")
     )
-    return (
-        sketches.join(of_class, "digest", "left")
-        .withColumn("component_id", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
-    )
+    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    grouped = worded.join(of_class, "digest", "left").select("doc_id", "n_shingles", "component_id")
+    alone = sketches.where(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

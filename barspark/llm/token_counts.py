@@ -130,9 +130,11 @@ def with_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
             counts = []
             for value in batch.column(len(kept)):
                 words = (value.as_py() or "").split()
-                for word in set(words).difference(known):
+                # Long words are many and seldom recur, so they are known for one text only.
+                long = {word: trie.count(WORD_START + word) for word in {w for w in words if len(w) >= MOST_CHARACTERS}}
+                for word in set(words).difference(known, long):
                     known[word] = trie.count(WORD_START + word)
-                counts.append(sum(map(known.__getitem__, words)))
+                counts.append(sum(long[word] if word in long else known[word] for word in words))
                 if len(trie) > MOST_NODES:
                     trie.clear()
                     known.clear()

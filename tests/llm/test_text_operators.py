@@ -191,6 +191,13 @@ def test_licences_by_line_and_as_whole(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_of_rows_without_an_id(spark):
+    notice = "Some words.\nReleased under the MIT licence\nEnd."
+    docs = spark.createDataFrame([(None, notice), (None, "x"), (3, notice), (3, None)], "doc_id long, text string")
+    found = licences.licensed(docs, licences.known_licences(spark)).collect()
+    assert sorted((x.doc_id or 0, x.notices) for x in found) == [(0, []), (0, ["MIT"]), (3, []), (3, ["MIT"])]
+
+
 def test_licences_wrapped_and_untitled(spark):
     by_name = dict(reversed([x for x in licences.KNOWN_LICENCES if len(x[1]) > 200]))
     wrapped = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))

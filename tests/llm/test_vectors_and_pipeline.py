@@ -79,3 +79,21 @@ def test_stages_take_an_empty_table(spark, corpus):
     none = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, corpus).count() == 0
+
+
+def test_stages_treat_repeated_rows_and_rows_without_an_id(spark, corpus):
+    """The texts are made up, but for one that the benchmark holds."""
+    item = spark.read.parquet(f"{corpus}/benchmark.parquet").first()["text"]
+    long = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, long), (1, long), (None, long), (None, f"{long} more"), (None, item), (2, ""), (2, None), (None, "quite another text")]
+    docs = spark.createDataFrame([(i, text, "a", "a", "extra") for i, text in rows], "doc_id long, text string, source string, lang string, size string")
+    stages = dict(corpus_pipeline.STAGES)
+    single = stages["near_duplicates"](spark, docs, corpus)
+    assert single.columns == docs.columns
+    assert sorted(str(r.text)[:5] for r in single.collect()) == sorted(["", "None", "quite", item[:5], "word0"])
+    clean = stages["decontamination"](spark, single, corpus)
+    assert clean.count() == 4 and clean.where(clean.text == item).count() == 0
+    redacted = stages["personal_data"](spark, clean, corpus)
+    assert redacted.columns == docs.columns
+    assert stages["mixing"](spark, redacted, corpus).where("lang <> 'a'").count() == 0
+    assert "" not in {r.text for r in stages["quality"](spark, docs, corpus).collect()}
