@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from barspark.llm import decontamination, mixing, near_text, personal_data, quality
 from barspark.llm.tables import only_ids, read_table, saved
 
+#: Column that tells rows apart within a stage.
+ROW = "pipeline_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -21,20 +24,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the least id."""
-    dropped = saved(near_text.near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
-    return _without(docs, dropped)
+    """Keep one row of each group of near-duplicates, repeated rows and rows without an id included."""
+    # The written number of a row tells it from others whatever its id.
+    numbered = saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    found = near_text.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"))
+    dropped = saved(found.where("not kept").select(F.col("doc_id").alias(ROW)), "dropped")
+    return only_ids(numbered, dropped, ROW, keep=False).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    leaks = saved(decontamination.contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id"), "leaks")
-    return _without(docs, leaks)
+    """Drop the documents that hold an item of the benchmark; the text alone decides, not the id."""
+    keyed = docs.withColumn(ROW, F.unhex(F.md5("text")))
+    texts = keyed.select(F.col(ROW).alias("doc_id"), "text")
+    leaks = saved(decontamination.contaminated(texts, read_table(spark, root, "benchmark")).select(F.col("doc_id").alias(ROW)), "leaks")
+    return only_ids(keyed, leaks, ROW, keep=False).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind, and bring the lengths up to date."""
-    return personal_data.redacted(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by its kind, and bring the lengths, if there are any, up to date."""
+    redacted = personal_data.redacted(docs)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,10 +62,6 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return only_ids(docs, ids, "doc_id", keep=False)
-
-
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over ``documents``, each written to the shared work folder and read again by the next."""
     docs = read_table(spark, root, "documents")
