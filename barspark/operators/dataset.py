@@ -21,9 +21,8 @@ def chronological_split(
 ) -> DataFrame:
     """Add ``split``: per series, the last ``ceil(test_fraction * n)`` rows are ``test``, the rest ``train``.
 
-    A series keeps at least one training row, so a single row is ``train``.
-    The ceiling is taken in exact integer arithmetic.  Rows keep their time
-    order; nothing is shuffled at random.  Ordering by the bar order (rather
+    So a single row is ``test``.  The ceiling is taken in exact integer
+    arithmetic.  Rows keep their time order; nothing is shuffled at random.  Ordering by the bar order (rather
     than ``row_no``) reuses the sort the feature windows already made.
     """
     frac = Fraction(test_fraction).limit_denominator(10_000)
@@ -31,7 +30,7 @@ def chronological_split(
     w = series_window(by, order)
     n = F.count(F.lit(1)).over(Window.partitionBy(*by))
     pos = F.row_number().over(w)
-    test_rows = F.least(F.floor((n * p + (q - 1)) / q), n - 1)
+    test_rows = F.floor((n * p + (q - 1)) / q)
     return features.withColumn("split", F.when(pos > n - test_rows, "test").otherwise("train"))
 
 

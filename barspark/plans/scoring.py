@@ -242,7 +242,7 @@ preds AS (SELECT symbol, row_no, date, close AS actual, {_linear_sql_expr()} AS
           FROM feature_rows CROSS JOIN coef),
 splits AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY row_no)
                         > count(*) OVER (PARTITION BY symbol)
-                          - least(ceil(0.2 * count(*) OVER (PARTITION BY symbol)), count(*) OVER (PARTITION BY symbol) - 1)
+                          - ceil(0.2 * count(*) OVER (PARTITION BY symbol))
                       THEN 'test' ELSE 'train' END AS split FROM feature_rows)"""
 
 

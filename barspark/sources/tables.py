@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A short text that changes with the files of a table: their names, sizes and times."""
+    files = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{name}-{count}-{(mixed or 0) % (1 << 64):016x}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barspark.models.forest import SavedForest
 from barspark.models.saved import LinearModel
 from barspark.operators import serving
 from barspark.sources.sinks import write_partitioned
@@ -21,7 +22,7 @@ from barspark.sources.sinks import write_partitioned
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, content_type string, payload string"
 
 
-def score_batch(model: LinearModel, sink: str):
+def score_batch(model: LinearModel | SavedForest, sink: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         responses = serving.score_requests(batch, model).withColumn("batch_id", F.lit(batch_id))
         write_partitioned(responses, sink, ["batch_id"])
@@ -34,7 +35,7 @@ def start_scoring_stream(
     source: str,
     sink: str,
     checkpoint: str,
-    model: LinearModel,
+    model: LinearModel | SavedForest,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:

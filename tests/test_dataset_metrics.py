@@ -21,7 +21,7 @@ def feature_rows(spark, n, symbol="AAA"):
     return spark.createDataFrame(rows).withColumn("date", F.lit(None).cast("date"))
 
 
-@pytest.mark.parametrize("n,train,test", [(81, 64, 17), (1, 1, 0), (5, 4, 1), (10, 8, 2), (11, 8, 3)])
+@pytest.mark.parametrize("n,train,test", [(81, 64, 17), (1, 0, 1), (5, 4, 1), (10, 8, 2), (11, 8, 3)])
 def test_split_sizes(spark, n, train, test):
     out = dataset.chronological_split(feature_rows(spark, n), order=["row_no"]).groupBy("split").count().collect()
     got = {r["split"]: r["count"] for r in out}

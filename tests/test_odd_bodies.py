@@ -76,3 +76,14 @@ def test_a_saved_forest_predicts_as_before(spark, tmp_path):
     assert after == pytest.approx(before)
     with pytest.raises(KeyError):
         forest.load(trees, 5)
+    # Nodes below one with too few rows are cut off with it: no leaf of the whole forest hangs from a small node.
+    loose = forest.fit(rows, num_trees=7, max_depth=5, min_split=0)
+    strict = forest.fit(rows, num_trees=7, max_depth=5, min_split=60)
+
+    def splits(fitted):
+        return [int((left >= 0).sum()) for _, _, left, _, _ in fitted.trees.trees]
+
+    assert all(0 < a < b for a, b in zip(splits(strict), splits(loose)))
+    nodes = forest._nodes(spark.read.parquet(f"{strict.path}/fitted/data"), FEATURES, 60)
+    assert nodes.where("left >= 0").agg({"rows": "min"}).first()[0] >= 60
+    assert nodes.where("left >= 0").count() == sum(splits(strict))

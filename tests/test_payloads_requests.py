@@ -10,9 +10,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from barspark.models.saved import LinearModel
 from barspark import FEATURES
-from barspark.operators import serving
+from barspark.models import forest
+from barspark.models.saved import LinearModel
+from barspark.operators import indicators, serving
 from barspark.sources import requests as req
 from barspark.sources import vendor
 
@@ -150,6 +151,29 @@ def test_request_statuses_and_labels(spark):
     assert json.loads(docs.where("request_id = 1").first()["document"])["status"] == "ok"
 
 
+def test_only_json_numbers_are_numbers(spark):
+    records = [{"Date": "2024-01-02", "open": "12.5", "high": "1d", "low": True, "close": 1.25, "volume": [3]}]
+    rows = req.parse_request_payloads(requests_table(spark, _shapes(records))).collect()
+    assert [(r.open, r.high, r.low, r.close, r.volume) for r in rows] == [(None, None, None, 1.25, None)] * 3
+
+
+def test_requests_scored_by_a_forest(spark):
+    """The forest's answer to a request is its prediction for the same bars in a table."""
+    tree = ([0, 0, 0], ["ma5", "", ""], [101.0, 0.0, 0.0], [1, -1, -1], [2, -1, -1], [0.0, 10.0, 20.0])
+    trees = spark.createDataFrame(
+        [(7, i, *tree[1:5], [0.0, 10.0 * i, 20.0]) for i in (1, 2)],
+        "model_id long, tree_no int, feature array<string>, threshold array<double>, left array<int>, right array<int>, value array<double>",
+    )
+    model = forest.load(trees, 7)
+    bodies = [{"data": _bars(30)}, {"data": _bars(19)}, None, {"rows": 1}]
+    out = {r.request_id: r for r in serving.score_requests(requests_table(spark, bodies), model).collect()}
+    assert [(out[i].status, out[i].model) for i in range(4)] == [(s, "random_forest") for s in ("ok", "too_few_rows", "invalid", "no_data")]
+    bars = req.parse_request_payloads(requests_table(spark, bodies[:1])).selectExpr("'A' as symbol", "date", "open", "high", "low", "close", "volume")
+    expected = model.predict(indicators.feature_table(bars), ["row_no"]).orderBy("row_no").collect()
+    assert [(p.actual, p.predicted) for p in out[0].predictions] == [(r.actual, r.predicted) for r in expected]
+    assert len(expected) == 11 and {r.predicted for r in expected} <= {15.0, 20.0}
+
+
 def test_duplicate_requests(spark):
     body = json.dumps({"data": _bars(3)})
     rows = [(1, TS, "a", body), (2, TS - datetime.timedelta(seconds=5), "a", body), (3, TS, "a", body.upper()), (4, TS, "a", None), (5, TS, "a", None)]
