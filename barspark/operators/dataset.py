@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barspark import FEATURES, LABEL
@@ -68,6 +68,28 @@ def minmax_stats(features: DataFrame, cols: Sequence[str] = (*FEATURES, LABEL))
     return agg.select(stacked.alias("s")).select("s.column", "s.min", "s.max")
 
 
+def write_scaler_state(features: DataFrame, path: str, run: int, symbols: DataFrame | None = None) -> None:
+    """Add each symbol's minimum and maximum of every column to the scaler state at ``path``.
+
+    A later ``run`` replaces what earlier ones noted of a symbol, and only
+    symbols in ``features`` are touched; ``symbols`` names some that may have
+    lost all their rows.
+    """
+    cols = (*FEATURES, LABEL)
+    own = features.groupBy("symbol").agg(*[F.struct(F.min(c).alias("min"), F.max(c).alias("max")).alias(c) for c in cols])
+    if symbols is not None:
+        own = symbols.distinct().join(own, "symbol", "left")
+    own.select(F.lit(run).cast("long").alias("run"), "symbol", *cols).write.mode("append").parquet(path)
+
+
+def read_scaler_state(spark: SparkSession, path: str) -> DataFrame:
+    """The scaler state over all symbols, as :func:`minmax_stats` gives it, merged from each symbol's latest one."""
+    cols = (*FEATURES, LABEL)
+    latest = spark.read.parquet(path).groupBy("symbol").agg(F.max_by(F.struct(*cols), "run").alias("own"))
+    rows = latest.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"own.{c}").alias("range")) for c in cols])).alias("s"))
+    return rows.groupBy("s.column").agg(F.min("s.range.min").alias("min"), F.max("s.range.max").alias("max"))
+
+
 def collect_stats(stats: DataFrame) -> dict[str, tuple[float, float]]:
     """Bring a scaler state to the driver: one row per column."""
     return {r["column"]: (r["min"], r["max"]) for r in stats.collect()}

@@ -1,13 +1,14 @@
 """The daily job: apply new vendor responses to kept tables, update features, forecast the next close.
 
-Four tables live under one folder: ``bars`` and ``features``, partitioned by
-symbol; ``applied``, the responses that replaced a symbol's bars so far; and
-``forecasts``.  A run touches only symbols with a response newer than the one
+Five tables live under one folder: ``bars`` and ``features``, partitioned by
+symbol; ``applied``, the responses that replaced a symbol's bars so far; ``scaler``,
+each symbol's least and greatest features; and ``forecasts``.  A run touches only symbols with a response newer than the one
 applied before, so its cost follows what changed, not the length of history.
 """
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barspark.models import linear, saved
 from barspark.models.saved import LinearModel
-from barspark.operators import clean, indicators
+from barspark.operators import clean, dataset, indicators
 from barspark.plans.scoring import FORECAST_MODEL_ID
 from barspark.session import work_path
 from barspark.sources import vendor
@@ -30,9 +31,22 @@ def start_tables(file_bars: DataFrame, out: str) -> None:
     spark = file_bars.sparkSession
     write_bars(file_bars, f"{out}/bars", replace="all")
     write_features(indicators.feature_table(read_bars(spark, f"{out}/bars")), f"{out}/features", replace="all")
+    dataset.write_scaler_state(read_features(spark, f"{out}/features"), f"{out}/scaler", run=0)
     spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite").parquet(f"{out}/applied")
 
 
+#: Most changed symbols that are sent to every executor, to read only their partitions.
+PRUNE_SYMBOLS = 1_000_000
+
+
+def bars_of_run(spark: SparkSession, out: str, due: DataFrame, run: int) -> DataFrame:
+    """The bars of the symbols that ``run`` changed.  Only their partitions are read, which Spark picks while it runs."""
+    symbols = due.where(F.col("run") == run).select("symbol")
+    if due.count() <= PRUNE_SYMBOLS:
+        symbols = F.broadcast(symbols)
+    return read_bars(spark, f"{out}/bars").join(symbols, "symbol", "left_semi")
+
+
 def newest_applied(spark: SparkSession, out: str) -> DataFrame:
     """Per symbol, the response its bars come from: ``fetch_id`` and ``fetched_at``."""
     applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{out}/applied")
@@ -54,13 +68,17 @@ def apply_responses(payloads: DataFrame, out: str) -> None:
     newest = vendor.newest_valid(payloads)
     newer = F.col("last").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("last"))
     due_path = work_path(spark, "due_responses")
-    newest.join(before, F.col("symbol").eqNullSafe(F.col("of")), "left").where(newer).select(newest.columns).write.parquet(due_path)
-    due = spark.read.schema(newest.schema).parquet(due_path)
+    run = time.time_ns()
+    due = newest.join(before, F.col("symbol").eqNullSafe(F.col("of")), "left").where(newer).select(*newest.columns, F.lit(run).alias("run"))
+    due.write.parquet(due_path)
+    due = spark.read.schema(due.schema).parquet(due_path)
 
     write_bars(vendor.bars_of(due, mark_symbols=True), f"{out}/bars", replace="partitions")
     symbols = due.select("symbol")
-    changed = read_bars(spark, f"{out}/bars").join(symbols, "symbol", "left_semi")
-    write_features(indicators.feature_table(changed), f"{out}/features", replace="partitions", symbols=symbols)
+    features = indicators.feature_table(bars_of_run(spark, out, due, run))
+    write_features(features, f"{out}/features", replace="partitions", symbols=symbols)
+    changed = read_features(spark, f"{out}/features").join(F.broadcast(due.where(F.col("run") == run).select("symbol")), "symbol", "left_semi")
+    dataset.write_scaler_state(changed, f"{out}/scaler", run, symbols)
     due.select("symbol", "fetch_id", "fetched_at").write.mode("append").parquet(f"{out}/applied")
 
 

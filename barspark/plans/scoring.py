@@ -11,8 +11,8 @@ from barspark.operators import clean, dataset, indicators, metrics
 from barspark.operators.indicators import series_window
 from barspark.plans.sql_common import FEATURE_ROWS_CTE
 from barspark.session import work_path
-from barspark.sources.sinks import write_partitioned
-from barspark.sources.tables import read_table
+from barspark.sources.sinks import read_features, write_features, write_partitioned
+from barspark.sources.tables import kept, read_table, table_version
 
 LINEAR_MODEL_ID = 101
 FORECAST_MODEL_ID = 102
@@ -21,7 +21,11 @@ SEQUENCE_MODEL_ID = 201
 
 
 def features_of(spark: SparkSession, root: str) -> DataFrame:
-    return indicators.feature_table(clean.clean_bars(read_table(spark, root, "landed_bars")))
+    """The kept feature table of the landed bars as they are now; the first job that needs it writes it."""
+    def build(path: str) -> None:
+        write_features(indicators.feature_table(clean.clean_bars(read_table(spark, root, "landed_bars"))), path)
+
+    return read_features(spark, kept(spark, "features", table_version(spark, root, "landed_bars"), build))
 
 
 def _params(spark: SparkSession, root: str) -> DataFrame:
@@ -125,26 +129,17 @@ def sequence_scores(
 ) -> DataFrame:
     """Apply a recurrent model to every feature row that has ``lookback`` earlier rows in its symbol.
 
-    Scaling uses the model's own statistics.  The sequence window reuses the
-    order of the feature windows, so no new shuffle or sort is planned; the
-    forward pass runs per Arrow batch.  With ``keep_unscored`` the first rows
-    of each symbol stay, with a NULL prediction.
+    Scaling uses the model's own statistics.  Each series streams in order
+    through one task, which looks back at rows it has just read.  With
+    ``keep_unscored`` the first rows of each symbol stay, with a NULL prediction.
     """
-    w = series_window()
-    arr = F.array(*[dataset.scaled(F.col(c), model.x_min[c], model.x_max[c]) for c in FEATURES])
-    hist = F.collect_list(arr).over(w.rowsBetween(-model.lookback, -1))
-    seq = features.select(
-        "symbol", "row_no", "date", F.col(LABEL).alias("actual"), *extra, hist.alias("_h")
-    ).select(
-        "*", F.when(F.size("_h") == model.lookback, F.flatten("_h")).alias("x")
-    ).drop("_h")
-    if not keep_unscored:
-        seq = seq.where(F.col("x").isNotNull())
-    schema = ", ".join(
-        [f"{f.name} {f.dataType.simpleString()}" for f in seq.schema.fields if f.name != "x"] + ["predicted double"]
-    )
-    fn = recurrent.predict_batches(model.weights, model.lookback, len(FEATURES), model.y_min, model.y_max)
-    return seq.mapInPandas(fn, schema)
+    # The window puts each series together and in order; the forward pass relies on both.
+    place = F.row_number().over(series_window()).alias("place")
+    x = [dataset.scaled(F.col(c), model.x_min[c], model.x_max[c]).alias(f"x{i}") for i, c in enumerate(FEATURES)]
+    rows = features.select("symbol", "row_no", "date", F.col(LABEL).alias("actual"), *extra, place, *x)
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[: -len(x)]]
+    scored = rows.mapInArrow(recurrent.predict_series(model.weights, model.lookback, model.y_min, model.y_max), ", ".join([*fields, "predicted double"]))
+    return (scored if keep_unscored else scored.where(F.col("place") > model.lookback)).drop("place")
 
 
 def predict_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -153,18 +148,40 @@ def predict_sequences(spark: SparkSession, root: str) -> DataFrame:
     return sequence_scores(features_of(spark, root), model)
 
 
-def align_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Both saved models' predictions side by side with the actual close, without a join.
+PREDICTION_KEY = ("symbol", "row_no")
 
-    The linear prediction is computed as a column and carried through the
-    sequence model's batches, so one pass over the feature table yields both.
+
+def store_predictions(predictions: DataFrame, name: str, buckets: int) -> str:
+    """Write predictions as a table in ``buckets`` by symbol and row; return the table's name.
+
+    Tables with equally many buckets join on that key without a shuffle.  Rows
+    of a hot symbol spread over all buckets.
     """
+    spark = predictions.sparkSession
+    path = work_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    dealt = predictions.repartition(buckets, *PREDICTION_KEY)
+    dealt.write.bucketBy(buckets, *PREDICTION_KEY).sortBy(*PREDICTION_KEY).option("path", path).saveAsTable(table)
+    return table
+
+
+def joined_predictions(spark: SparkSession, linear_table: str, sequence_table: str) -> DataFrame:
+    """Two stored tables side by side; rows that only the linear model scores have a NULL ``sequence``."""
+    sequences = spark.table(sequence_table).select(*PREDICTION_KEY, F.col("predicted").alias("sequence"))
+    rows = spark.table(linear_table).withColumnRenamed("predicted", "linear")
+    return rows.hint("merge").join(sequences, list(PREDICTION_KEY), "left").select("symbol", "row_no", "date", "actual", "linear", "sequence")
+
+
+def align_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Store both saved models' predictions, then join them to the actual closes by symbol and row."""
     params = _params(spark, root)
-    lin = saved.load_linear(params, LINEAR_MODEL_ID)
-    rec = saved.load_recurrent(params, SEQUENCE_MODEL_ID)
-    feats = features_of(spark, root).withColumn("linear", linear.prediction(lin))
-    scored = sequence_scores(feats, rec, keep_unscored=True, extra=("linear",))
-    return scored.select("symbol", "row_no", "date", "actual", "linear", F.col("predicted").alias("sequence"))
+    feats = features_of(spark, root)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_linear = linear.predict(feats, saved.load_linear(params, LINEAR_MODEL_ID))
+    by_sequence = sequence_scores(feats, saved.load_recurrent(params, SEQUENCE_MODEL_ID))
+    return joined_predictions(
+        spark, store_predictions(by_linear, "linear_predictions", buckets), store_predictions(by_sequence, "sequence_predictions", buckets)
+    )
 
 
 def run_score_table(

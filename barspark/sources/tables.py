@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barspark.session import checkpoint_root, work_path
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; filters and projections push into the scan."""
@@ -17,3 +22,22 @@ def table_version(spark: SparkSession, root: str, name: str) -> str:
     files = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     count, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{name}-{count}-{(mixed or 0) % (1 << 64):016x}"
+
+
+def kept(spark: SparkSession, name: str, version: str, build: Callable[[str], None]) -> str:
+    """The folder that ``build`` filled for this ``version`` of its input, now or in an earlier job.
+
+    The folder is noted only once it is complete, so a job that failed half-way
+    leaves nothing that a later one would read.
+    """
+    note = f"{checkpoint_root(spark).rstrip('/')}/barspark/kept/{name}-{version}"
+    try:
+        noted = spark.read.schema("path string").parquet(note).first()
+    except AnalysisException:  # nothing is noted yet
+        noted = None
+    if noted:
+        return noted.path
+    path = work_path(spark, name)
+    build(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(note)
+    return path

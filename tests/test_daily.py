@@ -10,6 +10,7 @@ import pytest
 
 from barspark import FEATURES
 from barspark.models.saved import LinearModel
+from barspark.operators import dataset
 from barspark.plans import cleaning, daily, symbol_models
 from barspark.sources.sinks import read_bars, read_features
 
@@ -52,6 +53,14 @@ def test_daily_runs_replace_only_symbols_with_newer_responses(spark, tmp_path):
     ]
     assert rows_of(daily.write_forecasts(spark, model, out)) == expected
 
+    features = read_features(spark, f"{out}/features")
+    assert rows_of(dataset.read_scaler_state(spark, f"{out}/scaler")) == rows_of(dataset.minmax_stats(features))
+    due = spark.createDataFrame([("BBBB", 1)], "symbol string, run long")
+    due.write.parquet(f"{out}/due")
+    changed = daily.bars_of_run(spark, out, spark.read.parquet(f"{out}/due"), 1)
+    assert "dynamicpruning" in changed._jdf.queryExecution().executedPlan().toString()
+    assert {r.symbol for r in changed.collect()} == {"BBBB"}
+
     kept = rows_of(read_bars(spark, f"{out}/bars")), rows_of(read_features(spark, f"{out}/features"))
     daily.apply_responses(response(spark, 4, "BBBB", 4, [9.0] * 25), out)  # late
     daily.apply_responses(response(spark, 5, "BBBB", 5, [5.0] * 25), out)  # repeated

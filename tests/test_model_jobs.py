@@ -48,6 +48,8 @@ def test_aligned_predictions_equal_those_of_each_model(spark, small):
     symbols = both.select("symbol").distinct().count()
     assert both.where("sequence is null").count() == 5 * symbols
     both.unpersist()
+    plan = scoring.align_predictions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
 def test_session_trains_logs_and_keeps_the_best_of_three_models(spark, small, monkeypatch):
