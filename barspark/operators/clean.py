@@ -68,20 +68,3 @@ def bad_value_quarantine(landed: DataFrame) -> DataFrame:
     return one_per_line.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "symbol", "reason", "raw_date", "raw_close"
     )
-
-
-def drop_counts(landed: DataFrame) -> DataFrame:
-    """Count landed rows by what cleaning does with them.
-
-    ``bad_date`` and ``bad_number`` are rejected lines; ``duplicate`` counts
-    valid rows that collapse into an already kept bar; ``kept`` counts bars.
-    """
-    typed = typed_lines(landed).withColumn("reason", rejection_reason())
-    valid = typed.where(F.col("reason").isNull())
-    per_bar = valid.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    dup = per_bar.agg(
-        F.lit("duplicate").alias("reason"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("lines")
-    )
-    kept = per_bar.agg(F.lit("kept").alias("reason"), F.count(F.lit(1)).alias("lines"))
-    bad = typed.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    return bad.unionByName(dup).unionByName(kept)

@@ -7,7 +7,7 @@ number of deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barspark import PRICE_COLUMNS
@@ -126,8 +126,8 @@ def halted_stretches(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     return runs.where(F.col("bars") >= min_bars).select("symbol", "start_date", "end_date", "bars", "price")
 
 
-def price_sanity(bars: DataFrame) -> DataFrame:
-    """One row per bar and broken price rule."""
+def broken_rules() -> Column:
+    """The price rules that a bar breaks, as an array of names; an absent value breaks none."""
     o, h, lo, c, v = (F.col(x) for x in PRICE_COLUMNS)
     rules = F.array(
         F.when((o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0), F.lit("non_positive")),
@@ -135,7 +135,12 @@ def price_sanity(bars: DataFrame) -> DataFrame:
         F.when((o < lo) | (o > h) | (c < lo) | (c > h), F.lit("open_close_outside")),
         F.when(v < 0, F.lit("negative_volume")),
     )
-    return bars.select("*", F.explode(F.array_compact(rules)).alias("rule"))
+    return F.array_compact(rules)
+
+
+def price_sanity(bars: DataFrame) -> DataFrame:
+    """One row per bar and broken price rule."""
+    return bars.select("*", F.explode(broken_rules()).alias("rule"))
 
 
 def symbol_coverage(landed: DataFrame, bars: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bound_headers(files: DataFrame) -> DataFrame:
-    """Each file with its data ``lines`` and ``at``, the 1-based place of each of :data:`HEADER_NAMES` (0 if missing).
+    """Each file, without its ``body``, with its data ``lines`` and ``at``, the 1-based place of each of :data:`HEADER_NAMES` (0 if missing).
 
     The first line that is not blank is the header.  A leading byte-order mark
     is dropped, and names are trimmed.  A null or empty text misses every name.
@@ -95,7 +95,7 @@ def bound_headers(files: DataFrame) -> DataFrame:
         files.withColumn("lines", lines)
         .withColumn("header", header)
         .select(
-            "file_name",
+            *[c for c in files.columns if c != "body"],
             F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))).alias("lines"),
             F.array(*[F.array_position("header", n) for n in HEADER_NAMES]).alias("at"),
         )
@@ -109,15 +109,16 @@ def missing_columns(headers: DataFrame) -> DataFrame:
 
 
 def csv_lines(headers: DataFrame) -> DataFrame:
-    """The data lines of complete files as landed lines: ``file_name`` and the six text fields.
+    """The data lines of complete files as landed lines: ``file_name``, other columns of the file, and the six text fields.
 
     Each file's own header says where its fields stand, so files with different
     column orders mix freely.  Missing last cells are null.
     """
-    lines = headers.where(~F.array_contains("at", 0)).select("file_name", "at", F.explode("lines").alias("line"))
-    cells = lines.select("file_name", "at", _cells(F.col("line")).alias("cells"))
+    kept = [c for c in headers.columns if c not in ("lines", "at")]
+    lines = headers.where(~F.array_contains("at", 0)).select(*kept, "at", F.explode("lines").alias("line"))
+    cells = lines.select(*kept, "at", _cells(F.col("line")).alias("cells"))
     return cells.select(
-        "file_name",
+        *kept,
         *[F.get("cells", (F.get("at", F.lit(i)) - 1).cast("int")).alias(c) for i, c in enumerate(RAW_FIELDS)],
     )
 
