@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barspark.llm.page_blocks import Block, page_blocks
 from barspark.llm.sample_pages import sample_pages
-from barspark.llm.tables import read_table
+from barspark.llm.tables import limit_batches, read_table
 
 #: Made-up pages that the model learns from, steps of training, and the pages a feature must stand on to count.
 TRAINING_PAGES = 700
@@ -152,6 +152,7 @@ def main_text(pages: DataFrame, labeller: PageLabeller | None = None) -> DataFra
     white space collapsed.  Null and empty pages, and pages without main text,
     give an empty text.  There is a row per input row, repeated ones included.
     """
+    limit_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(labeller or trained_labeller())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from barspark.llm.components import connected_components
 from barspark.llm.shingles import mix, shingle_sets
-from barspark.llm.tables import only_ids, read_table, saved
+from barspark.llm.tables import limit_batches, only_ids, read_table, saved
 
 BANDS = 20
 BAND_ROWS = 5
@@ -146,6 +146,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = MISS) -> D
     be unique; rows with a null id link with nothing and have a null component.
     An empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     sketches = saved(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, digest array<long>, bands array<long>, planes array<long>"), "sketches")
     worded = sketches.where("n_shingles > 0 and doc_id is not null")

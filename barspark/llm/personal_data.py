@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm.tables import read_table
+from barspark.llm.tables import limit_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -245,6 +245,7 @@ def with_personal_spans(docs: DataFrame) -> DataFrame:
     stands undisguised in ``text``; ``spans`` adds the disguised ones.  Null and
     empty texts have none.  Input columns with these names are replaced.
     """
+    limit_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("plain_spans", "spans")]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,6 +268,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     Where spans of different kinds overlap, they are replaced together, by the
     kind of the one that starts first.
     """
+    limit_batches(docs.sparkSession)
     columns = docs.columns
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

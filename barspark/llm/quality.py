@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barspark.llm.shingles import text_slices
-from barspark.llm.tables import read_table
+from barspark.llm.tables import limit_batches, read_table
 
 FEATURES = 2048
 DIMENSIONS = 48
@@ -157,6 +157,7 @@ def scored(docs: DataFrame, space: LabelledSpace) -> DataFrame:
     score 0; without labelled texts every other score is 0.5.  An
     input column named ``score`` is replaced; all others stay as they are.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(space)
     kept = [c for c in docs.columns if c != "score"]
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm.tables import read_table, saved
+from barspark.llm.tables import limit_batches, read_table, saved
 
 #: Shorter units (headings, list marks, single words) repeat by chance and count only together with short neighbours.
 LEAST_WORDS = 5
@@ -99,6 +99,7 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     rows with one id are one document: their equal units all stay.  Joined units
     may overlap; one that overlaps the occurrence that stays, stays too.
     """
+    limit_batches(docs.sparkSession)
     found = saved(units(docs, least_words), "units")
     # Written, so that the join reads two plain tables and can split a digest that very many units share.
     firsts = saved(

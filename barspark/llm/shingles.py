@@ -11,6 +11,8 @@ SHINGLE_WORDS = 5
 
 #: Bytes of text hashed at a time; a longer text is hashed alone.
 SLICE_BYTES = 1 << 19
+#: Most texts worked on at a time, which bounds what is held for each text however short they are.
+SLICE_ROWS = 1 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -60,6 +62,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     first = 0
     while first < n:
         end = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1)
+        end = min(end, first + SLICE_ROWS)
         yield first, end, data[ends[first] : ends[end]], ends[first : end + 1] - ends[first]
         first = end
 

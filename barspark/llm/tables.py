@@ -35,3 +35,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Most bytes of a batch that goes to Python.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the batches that Python functions of this session get by size, unless the session does so itself.
+
+    Spark's own bound is a number of rows, which lets long texts fill an executor's memory.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if name not in spark.conf.getAll:
+        spark.conf.set(name, str(BATCH_BYTES))

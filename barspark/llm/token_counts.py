@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barspark.llm.tables import read_table
+from barspark.llm.tables import limit_batches, read_table
 
 #: Mark that stands before every pre-token, as the vocabulary's pieces have it.
 WORD_START = "▁"
@@ -122,6 +122,7 @@ def with_token_counts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     ``n_tokens`` is replaced; all others stay as they are.
     """
     kept = [c for c in docs.columns if c != "n_tokens"]
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
