@@ -25,8 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, repeated rows and rows without an id included."""
-    # The written number of a row tells it from others whatever its id.
-    numbered = saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        numbered = docs.withColumn(ROW, F.col("doc_id"))
+    else:  # a number that is written once tells rows apart whatever their ids
+        numbered = saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
     found = near_text.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"))
     dropped = saved(found.where("not kept").select(F.col("doc_id").alias(ROW)), "dropped")
     return only_ids(numbered, dropped, ROW, keep=False).select(docs.columns)
