@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barspark import BAR_COLUMNS, PRICE_COLUMNS
-from barspark.sources.landed import typed_lines
+from barspark.sources.landed import RAW_FIELDS, typed_lines
 
 BAR_ORDER = ("date", "open", "high", "low", "close", "volume")
 """Deterministic order of a symbol's bars; two bars for one date keep this order."""
@@ -46,6 +46,20 @@ def rejection_reason() -> F.Column:
     return F.when(F.col("date").isNull(), "bad_date").when(any_number_missing, "bad_number")
 
 
+def line_outcomes(landed: DataFrame) -> DataFrame:
+    """What becomes of landed lines: each distinct valid bar once, and each distinct rejected line.
+
+    A bar has no ``reason``; a rejected line has one, and keeps its
+    ``file_name``, ``line_no``, ``raw_date`` and ``raw_close``.
+    """
+    lines = landed.select(
+        "file_name", "line_no", *RAW_FIELDS, F.col("date").alias("raw_date"), F.col("close").alias("raw_close")
+    )
+    typed = typed_lines(lines).withColumn("reason", rejection_reason())
+    source = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_name", "line_no", "raw_date", "raw_close")]
+    return typed.select(*BAR_COLUMNS, "reason", *source).distinct()
+
+
 def bad_value_quarantine(landed: DataFrame) -> DataFrame:
     """Landed lines that cleaning rejects for a bad value, with the reason.
 

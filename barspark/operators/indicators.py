@@ -8,12 +8,13 @@ series key) and one sort; the window operators stack on that ordering.
 A series is one task.  That suits daily bars: after cleaning, a symbol holds at
 most one row per trading day and revision, so the largest task is bounded by
 the calendar, not by the size of the input.  Scale comes from the number of
-series.
+series.  Series of shorter bars can be far longer; :func:`in_blocks` spreads each
+over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -263,3 +264,44 @@ def feature_table(
     for c in needed:
         cond = cond & F.col(c).isNotNull()
     return full.where(cond)
+
+
+def in_blocks(
+    indicator: Callable[..., DataFrame],
+    bars: DataFrame,
+    reach: int = 20,
+    block_rows: int = 1_000_000,
+    by: Sequence[str] = SERIES_KEY,
+    order: Sequence[str] = BAR_ORDER,
+    **options,
+) -> DataFrame:
+    """What ``indicator(bars)`` gives, computed in blocks of ``block_rows`` rows, for series too long for one task.
+
+    ``indicator`` is a function of this module that looks back at most ``reach``
+    rows and numbers its rows, such as :func:`feature_table`.  Each block also
+    gets the ``reach`` rows before it, which are left out of its result.
+
+    Rows are numbered from counts per value of the first column of ``order``,
+    so that column should have few values in a series, as days do, and few rows
+    for each.
+    """
+    if block_rows < reach:
+        raise ValueError(f"blocks of {block_rows} rows are shorter than the {reach} rows looked back at")
+    days = [*by, order[0]]
+    earlier = Window.partitionBy(*by).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    before = bars.groupBy(*days).agg(F.count("*").alias("_rows")).select(
+        *[F.col(c).alias(f"_{c}") for c in days], F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in days]
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*days).orderBy(*order))
+    numbered = bars.join(before, same_day).select(*bars.columns, place.alias("_place"))
+
+    block = F.floor((F.col("_place") - 1) / block_rows)
+    needed_next = F.col("_place") > (block + 1) * block_rows - reach
+    blocks = F.when(needed_next, F.array(block, block + 1)).otherwise(F.array(block))
+    result = indicator(
+        numbered.withColumn("_block", F.explode(blocks)), by=(*by, "_block"), order=(*order, "_place"), **options
+    )
+    start = F.col("_block") * block_rows
+    row_no = F.col("row_no") + F.when(start > 0, start - reach).otherwise(0)
+    return result.withColumn("row_no", row_no.cast("int")).where(F.col("row_no") > start).drop("_block", "_place")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barspark.operators.clean import clean_bars, rejection_reason
+from barspark import BAR_COLUMNS
+from barspark.operators.clean import clean_bars, line_outcomes
 from barspark.plans.sql_common import CLEAN_BARS_CTE
 from barspark.session import work_path
-from barspark.sources.landed import RAW_FIELDS, bound_headers, csv_lines, missing_columns, read_csv_files, typed_lines
+from barspark.sources.landed import file_headers, file_lines, missing_columns
 from barspark.sources.sinks import BAR_SCHEMA, read_bars, write_bars
 from barspark.sources.tables import read_table
 
@@ -31,17 +32,21 @@ def run_clean_bar_files(landed: DataFrame, out: str) -> CleanOutput:
     * ``drop_counts``: lines per outcome (``bad_date``, ``bad_number``,
       ``duplicate``, ``kept``).
 
-    Nothing is persisted: the outcomes are counted from the written tables and
-    the number of distinct lines, which needs two columns of the input.
+    Every line is parsed once: both tables are written from the distinct
+    outcomes, which are kept on the executors' disks meanwhile.  Lines are
+    counted from the written tables and two columns of the input.
     """
     spark = landed.sparkSession
     paths = CleanOutput(f"{out}/bars", f"{out}/quarantine", f"{out}/drop_counts")
-    write_bars(clean_bars(landed), paths.bars, replace="all")
-    raw = landed.select("file_name", "line_no", *RAW_FIELDS, F.col("date").alias("raw_date"), F.col("close").alias("raw_close"))
-    rejected = typed_lines(raw).withColumn("reason", rejection_reason()).where("reason is not null")
-    rejected.select("file_name", "line_no", "symbol", "reason", "raw_date", "raw_close").dropDuplicates(
-        ["file_name", "line_no"]
-    ).write.mode("overwrite").parquet(paths.quarantine)
+    outcomes = line_outcomes(landed).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_bars(outcomes.where("reason is null").select(*BAR_COLUMNS), paths.bars, replace="all")
+        rejected = outcomes.where("reason is not null").dropDuplicates(["file_name", "line_no"])
+        rejected.select("file_name", "line_no", "symbol", "reason", "raw_date", "raw_close").write.mode("overwrite").parquet(
+            paths.quarantine
+        )
+    finally:
+        outcomes.unpersist()
     counts = {r.reason: r["count"] for r in spark.read.parquet(paths.quarantine).groupBy("reason").count().collect()}
     counts["kept"] = read_bars(spark, paths.bars).count()
     counts["duplicate"] = landed.select("file_name", "line_no").distinct().count() - sum(counts.values())
@@ -67,6 +72,7 @@ def bad_value_quarantine(spark: SparkSession, root: str) -> DataFrame:
 class ImportOutput:
     bars: str
     incomplete: str
+    headers: str
 
 
 def run_import_csv_files(spark: SparkSession, folder: str, out: str) -> ImportOutput:
@@ -74,12 +80,15 @@ def run_import_csv_files(spark: SparkSession, folder: str, out: str) -> ImportOu
 
     Files may differ in column order, quoting, line ends and further columns.
     A file that lacks one of the six columns gives no bars and is written to
-    ``incomplete`` with the names it lacks.
+    ``incomplete`` with the names it lacks.  The headers are written first, so
+    that their size is known when the lines, read by any number of tasks per
+    file, are joined to them.
     """
-    paths = ImportOutput(f"{out}/bars", f"{out}/incomplete")
-    headers = bound_headers(read_csv_files(spark, folder))
+    paths = ImportOutput(f"{out}/bars", f"{out}/incomplete", f"{out}/headers")
+    file_headers(spark, folder).write.mode("overwrite").parquet(paths.headers)
+    headers = spark.read.parquet(paths.headers)
     missing_columns(headers).write.mode("overwrite").parquet(paths.incomplete)
-    write_bars(clean_bars(csv_lines(headers)), paths.bars, replace="all")
+    write_bars(clean_bars(file_lines(spark, folder, headers)), paths.bars, replace="all")
     return paths
 
 

@@ -71,15 +71,49 @@ def _cells(line: Column) -> Column:
     )
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file of a folder as one row: ``file_name`` and its whole text, ``body``.
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a folder's files that is not blank, with the path of its ``file``; a large file is read by many tasks."""
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
+    )
+    return text.where(F.trim("line") != "")
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of a folder: its path (``file``), ``file_name``, ``header`` line and ``at`` as in :func:`bound_headers`.
+
+    The header is the first line that is not blank in a file's first split; a
+    file without one misses every name.  Spark passes over files of no bytes.
+    A folder partitioned by ``file_name``
+    keeps those names; otherwise each file goes by its own.
+    """
+    files = spark.read.format("binaryFile").load(path)  # lists the files; no content is read
+    name = F.col("file_name") if "file_name" in files.columns else F.regexp_extract("path", r"([^/]+)$", 1)
+    first = _text_lines(spark, path).where("block = 0").groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    names = files.select(F.col("_metadata.file_path").alias("file"), name.cast("string").alias("file_name"))
+    headers = names.join(first, "file", "left").withColumn("names", _names(F.coalesce("header", F.lit(""))))
+    return headers.select("file", "file_name", "header", _places("names").alias("at"))
+
+
+def file_lines(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
+    """The data lines of a folder's complete files as landed lines, each read by its file's row of :func:`file_headers`.
 
-    A folder partitioned by ``file_name`` keeps those names; otherwise each file
-    goes by its own.
+    A header that is repeated further down, as in files that were joined, is no data.
     """
-    files = spark.read.text(path, wholetext=True)
-    name = F.col("file_name") if "file_name" in files.columns else F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1)
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    complete = headers.where(~F.array_contains("at", 0))
+    lines = _text_lines(spark, path).select("file", "line").join(complete, "file").where("line != header")
+    return _landed(lines, ["file_name"])
+
+
+def _names(header: Column) -> Column:
+    return F.transform(_cells(header), lambda c: F.trim(c))
+
+
+def _places(names: str) -> Column:
+    return F.array(*[F.array_position(names, n) for n in HEADER_NAMES])
 
 
 def bound_headers(files: DataFrame) -> DataFrame:
@@ -90,20 +124,19 @@ def bound_headers(files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
     lines = F.filter(F.split(text, "\r?\n"), lambda line: F.trim(line) != "")
-    header = F.transform(_cells(F.coalesce(F.get("lines", F.lit(0)), F.lit(""))), lambda c: F.trim(c))
     return (
         files.withColumn("lines", lines)
-        .withColumn("header", header)
+        .withColumn("header", _names(F.coalesce(F.get("lines", F.lit(0)), F.lit(""))))
         .select(
             *[c for c in files.columns if c != "body"],
             F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))).alias("lines"),
-            F.array(*[F.array_position("header", n) for n in HEADER_NAMES]).alias("at"),
+            _places("header").alias("at"),
         )
     )
 
 
 def missing_columns(headers: DataFrame) -> DataFrame:
-    """The files of :func:`bound_headers` that lack a column, with the names they lack."""
+    """The files of :func:`bound_headers` or :func:`file_headers` that lack a column, with the names they lack."""
     lacking = [F.when(F.get("at", F.lit(i)) == 0, F.lit(n)) for i, n in enumerate(HEADER_NAMES)]
     return headers.select("file_name", F.array_compact(F.array(*lacking)).alias("missing")).where(F.size("missing") > 0)
 
@@ -116,6 +149,10 @@ def csv_lines(headers: DataFrame) -> DataFrame:
     """
     kept = [c for c in headers.columns if c not in ("lines", "at")]
     lines = headers.where(~F.array_contains("at", 0)).select(*kept, "at", F.explode("lines").alias("line"))
+    return _landed(lines, kept)
+
+
+def _landed(lines: DataFrame, kept: list[str]) -> DataFrame:
     cells = lines.select(*kept, "at", _cells(F.col("line")).alias("cells"))
     return cells.select(
         *kept,
@@ -125,4 +162,4 @@ def csv_lines(headers: DataFrame) -> DataFrame:
 
 def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of daily-bar CSV files, each file read by its own header."""
-    return csv_lines(bound_headers(read_csv_files(spark, path)))
+    return file_lines(spark, path, file_headers(spark, path))

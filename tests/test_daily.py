@@ -10,8 +10,9 @@ import pytest
 
 from barspark import FEATURES
 from barspark.models.saved import LinearModel
-from barspark.operators import dataset
+from barspark.operators import clean, dataset
 from barspark.plans import cleaning, daily, symbol_models
+from barspark.sources import landed
 from barspark.sources.sinks import read_bars, read_features
 
 DAY = datetime.date(2024, 1, 1)
@@ -75,13 +76,32 @@ def test_csv_folder_reads_each_file_by_its_own_header(spark, tmp_path):
     (folder / "BBBB_1.csv").write_text('volume, close ,adjusted,"Date",low,high,open\n9,8,0,2024-01-03,7,6,5\n9,8,0,2024-01-03,7,6,5\n9,8,0,2024-01-04,7\n')
     (folder / "CCCC_1.csv").write_text("Date,open,high,close\n2024-01-02,1,2,3\n")
     (folder / "DDDD_1.csv").write_text("")
+    (folder / "EEEE_1.csv").write_text("\n\n")
     out = cleaning.run_import_csv_files(spark, str(folder), str(tmp_path / "out"))
     assert rows_of(read_bars(spark, out.bars)) == [
         ("AAAA", datetime.date(2024, 1, 2), 1.0, 2.0, 3.0, 4.0, 5000.0),
         ("BBBB", datetime.date(2024, 1, 3), 5.0, 6.0, 7.0, 8.0, 9.0),
     ]
     incomplete = {r.file_name: r.missing for r in spark.read.parquet(out.incomplete).collect()}
-    assert incomplete["CCCC_1.csv"] == ["low", "volume"]
+    assert incomplete == {"CCCC_1.csv": ["low", "volume"], "EEEE_1.csv": ["Date", "open", "high", "low", "close", "volume"]}
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(days=i) for i in range(3000)]
+    (tmp_path / "LONG_1.csv").write_bytes(
+        "".join(["\r\n", "close,Date,open,high,low,volume\r\n", *[f'{i},{d},1,2,3,"4,000"\r\n' for i, d in enumerate(days)]]).encode()
+    )
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        headers = landed.file_headers(spark, str(tmp_path)).collect()
+        lines = landed.read_bars_csv(spark, str(tmp_path))
+        assert [(r.file_name, r.at) for r in headers] == [("LONG_1.csv", [2, 3, 4, 5, 1, 6])]
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        found = sorted(map(tuple, clean.clean_bars(lines).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [("LONG", d, 1.0, 2.0, 3.0, float(i), 4000.0) for i, d in enumerate(days)]
 
 
 def test_least_squares_leaves_residuals_orthogonal_to_every_feature():

@@ -110,3 +110,17 @@ def test_feature_table_plan_is_one_series_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 2
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert set(FEATURES) <= set(indicators.feature_table(clean.clean_bars(lines)).columns)
+
+
+@pytest.mark.parametrize("indicator", [indicators.feature_table, indicators.rsi, indicators.moving_average, indicators.sort_bars])
+def test_blocks_of_a_long_series_give_what_one_task_gives(spark, indicator):
+    minutes = spark.range(1000).selectExpr(
+        "if(id % 10 = 0, 'SHORT', 'LONG') symbol", "date_add(date'2024-01-01', int(id div 70)) date", "double(hash(id) % 50) open",
+        "1D high", "1D low", "double(abs(hash(id, 1)) % 97) close", "double(id) volume", "id source",
+    )
+    whole = sorted(map(tuple, indicator(minutes).collect()), key=str)
+    blocks = indicators.in_blocks(indicator, minutes, block_rows=100)
+    assert blocks.columns == indicator(minutes).columns
+    assert sorted(map(tuple, blocks.collect()), key=str) == whole
+    with pytest.raises(ValueError):
+        indicators.in_blocks(indicator, minutes, block_rows=10)
