@@ -41,3 +41,7 @@ def test_number_of_feature_files_does_not_follow_the_symbols(spark, many):
     again = scoring.features_of(spark, many)
     assert sorted(map(tuple, again.collect())) == before
     assert "Exchange" not in plan_of(scoring.dataset.chronological_split(again))
+
+
+def test_sequences_are_built_without_a_shuffle(spark, many):
+    assert "Exchange" not in plan_of(scoring.lookback_sequences(spark, many))
