@@ -50,3 +50,7 @@ def test_sequences_are_built_without_a_shuffle(spark, many):
 def test_sequence_scores_need_no_shuffle(spark, many):
     model = scoring.saved.RecurrentModel(1, 5, dict.fromkeys(scoring.FEATURES, 0.0), dict.fromkeys(scoring.FEATURES, 1.0), 0.0, 1.0, {})
     assert "Exchange" not in plan_of(scoring.sequence_scores(scoring.features_of(spark, many), model))
+
+
+def test_rows_to_train_on_are_split_without_a_shuffle(spark, many):
+    assert "Exchange" not in plan_of(training.split_features(spark, many))
