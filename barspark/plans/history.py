@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barspark import FEATURES, LABEL, PRICE_COLUMNS
 from barspark.functions import utc_day
@@ -20,8 +21,7 @@ from barspark.plans.scoring import FORECAST_MODEL_ID, features_of
 from barspark.plans.training import log_run, new_workspace, now
 from barspark.session import work_path
 from barspark.sources.requests import parse_request_payloads
-from barspark.sources.sinks import write_partitioned
-from barspark.sources.tables import kept, read_table, table_version
+from barspark.sources.tables import dealt_by_symbol, kept, read_series, read_table, table_version, write_series
 
 SOURCES = ("landed_bars", "bar_csv_files", "vendor_payloads", "vendor_updates")
 
@@ -33,14 +33,14 @@ TERMS = len(FEATURES) + 1
 
 
 def bar_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of every bar from all sources; written by symbol, once for each state of the sources."""
+    """Every version of every bar from all sources; written in buckets by symbol, once for each state of the sources."""
     def build(path: str) -> None:
-        rows = history.bar_history(history.observations(*[read_table(spark, root, name) for name in SOURCES]))
-        write_partitioned(rows, path, ["symbol"], sort_by=["date", "valid_from"])
+        seen = history.observations(*[read_table(spark, root, name) for name in SOURCES])
+        write_series(history.bar_history(dealt_by_symbol(seen)), path, ["date", "valid_from"])
 
     version = "-".join(table_version(spark, root, name).rsplit("-", 1)[1] for name in SOURCES)
     types = "symbol string, date date, open double, high double, low double, close double, volume double, valid_from timestamp, valid_to timestamp"
-    return spark.read.schema(types).parquet(kept(spark, "bar_history", version, build)).select(*[t.split()[0] for t in types.split(", ")])
+    return read_series(spark, kept(spark, "bar_history", version, build), StructType.fromDDL(types))
 
 
 # ---------------------------------------------------------------- walk-forward test
@@ -127,9 +127,9 @@ def walk_forward(features: DataFrame) -> tuple[DataFrame, dict[int, LinearModel]
 def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Whether a next-day model, refitted each year on all that was known by then, would have beaten repeating the last close."""
     ws, started = new_workspace(spark, "walk_forward"), now()
-    features_path = f"{ws.root}/features"
-    indicators.feature_table(history.bars_as_of(bar_history(spark, root))).write.parquet(features_path)
-    results, models = walk_forward(spark.read.parquet(features_path))
+    features, features_path = indicators.feature_table(history.bars_as_of(bar_history(spark, root))), f"{ws.root}/features"
+    write_series(features, features_path, ["row_no"])
+    results, models = walk_forward(read_series(spark, features_path, features.schema))
     results.coalesce(1).write.parquet(f"{ws.root}/years")
     results = spark.read.parquet(f"{ws.root}/years")
     for row in results.sort("year").collect():

@@ -54,3 +54,9 @@ def test_sequence_scores_need_no_shuffle(spark, many):
 
 def test_rows_to_train_on_are_split_without_a_shuffle(spark, many):
     assert "Exchange" not in plan_of(training.split_features(spark, many))
+
+
+def test_history_is_stored_in_few_files_and_in_order(spark, many):
+    bars = history.bar_history(spark, many)
+    assert bars.count() == 9000 and len(bars.inputFiles()) <= 64
+    assert "Exchange" not in plan_of(history.indicators.feature_table(history.history.bars_as_of(bars)))
