@@ -134,3 +134,14 @@ def test_network_loss_falls_and_round_trips(spark, tmp_path):
     back = saved.load_recurrent(spark.read.parquet(str(tmp_path / "net")), 9)
     xs = np.array([r[0] for r in rows[:10]]).reshape(-1, 5, len(FEATURES))
     assert np.allclose(recurrent.forward(back.weights, xs), recurrent.forward(fit.weights, xs))
+
+
+def test_training_rows_reach_the_forest_in_few_partitions(spark, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressor
+
+    seen, fitting = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fitting(self, rows))
+    monkeypatch.setattr(forest, "PARTITION_ROWS", 10)
+    rows = spark.range(0, 400, 1, 60).selectExpr("double(id) as x", "double(id % 7) as y", "double(id * 2) as close")
+    fitted = forest.fit(rows, ["x", "y"], num_trees=2, max_depth=2)
+    assert seen == [forest.PARTITIONS] and len(fitted.trees.trees) == 2
