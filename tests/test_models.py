@@ -145,3 +145,12 @@ def test_training_rows_reach_the_forest_in_few_partitions(spark, monkeypatch):
     rows = spark.range(0, 400, 1, 60).selectExpr("double(id) as x", "double(id % 7) as y", "double(id * 2) as close")
     fitted = forest.fit(rows, ["x", "y"], num_trees=2, max_depth=2)
     assert seen == [forest.PARTITIONS] and len(fitted.trees.trees) == 2
+
+
+def test_more_sequences_train_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(network, "PARTITION_ROWS", 20)
+    seen, training = [], network._sum_chunks
+    monkeypatch.setattr(network, "_sum_chunks", lambda parts, total: seen.append(parts.rdd.getNumPartitions()) or training(parts, total))
+    rows = spark.range(200).selectExpr("array_repeat(id / 200D, 10) as x", "id / 200D as y")
+    network.fit(rows, rows, 2, units=3, epochs=1)
+    assert seen == [10]
