@@ -1,8 +1,9 @@
 """The daily job: apply new vendor responses to kept tables, update features, forecast the next close.
 
-Five tables live under one folder: ``bars`` and ``features``, partitioned by
-symbol; ``applied``, the responses that replaced a symbol's bars so far; ``scaler``,
-each symbol's least and greatest features; and ``forecasts``.  A run touches only symbols with a response newer than the one
+Five tables live under one folder: ``bars`` and ``features``, to which each run
+adds the symbols it changed; ``applied``, the responses that replaced a symbol's
+bars so far; ``scaler``, each symbol's least and greatest features; and
+``forecasts``.  A run touches only symbols with a response newer than the one
 applied before, so its cost follows what changed, not the length of history.
 """
 
@@ -20,7 +21,7 @@ from barspark.operators import clean, dataset, indicators
 from barspark.plans.scoring import FORECAST_MODEL_ID
 from barspark.session import work_path
 from barspark.sources import vendor
-from barspark.sources.sinks import BAR_SCHEMA, read_bars, read_features, write_bars, write_features
+from barspark.sources.sinks import BAR_SCHEMA, FEATURE_SCHEMA, add_run, last_run_facts, read_bars, symbol_group
 from barspark.sources.tables import read_table
 
 APPLIED_SCHEMA = "symbol string, fetch_id bigint, fetched_at timestamp"
@@ -29,22 +30,35 @@ APPLIED_SCHEMA = "symbol string, fetch_id bigint, fetched_at timestamp"
 def start_tables(file_bars: DataFrame, out: str) -> None:
     """Write the bar and feature tables of cleaned file bars, with no response applied yet."""
     spark = file_bars.sparkSession
-    write_bars(file_bars, f"{out}/bars", replace="all")
-    write_features(indicators.feature_table(read_bars(spark, f"{out}/bars")), f"{out}/features", replace="all")
-    dataset.write_scaler_state(read_features(spark, f"{out}/features"), f"{out}/scaler", run=0)
+    add_run(file_bars.select(*BAR_SCHEMA.fieldNames()), f"{out}/bars", 0, clean.BAR_ORDER)
+    _keep_features(indicators.feature_table(spark.read.schema(BAR_SCHEMA).parquet(f"{out}/bars")), out, 0)
     spark.createDataFrame([], APPLIED_SCHEMA).write.mode("overwrite").parquet(f"{out}/applied")
 
 
-#: Most changed symbols that are sent to every executor, to read only their partitions.
+def _keep_features(features: DataFrame, out: str, run: int, symbols: DataFrame | None = None) -> None:
+    """Add the features of a run's symbols, and their least and greatest.
+
+    ``symbols`` names symbols that may have lost all their rows: each gets a row
+    without ``row_no``, so that the features of earlier runs no longer count.
+    """
+    rows = features.select(*FEATURE_SCHEMA.fieldNames())
+    if symbols is not None:
+        rows = rows.unionByName(symbols.distinct(), allowMissingColumns=True)
+    add_run(rows, f"{out}/features", run, ["row_no"])
+    written = features.sparkSession.read.schema(FEATURE_SCHEMA).parquet(f"{out}/features").where((F.col("run") == run) & F.col("row_no").isNotNull())
+    dataset.write_scaler_state(written, f"{out}/scaler", run, symbols)
+
+
+#: Most changed symbols that are sent to every executor, to read only their folders.
 PRUNE_SYMBOLS = 1_000_000
 
 
 def bars_of_run(spark: SparkSession, out: str, due: DataFrame, run: int) -> DataFrame:
-    """The bars of the symbols that ``run`` changed.  Only their partitions are read, which Spark picks while it runs."""
-    symbols = due.where(F.col("run") == run).select("symbol")
+    """The bars of the symbols that ``run`` changed.  Only their folders are read, which Spark picks while it runs."""
+    symbols = due.where(F.col("run") == run).select("symbol", symbol_group())
     if due.count() <= PRUNE_SYMBOLS:
         symbols = F.broadcast(symbols)
-    return read_bars(spark, f"{out}/bars").join(symbols, "symbol", "left_semi")
+    return read_bars(spark, f"{out}/bars", of=symbols)
 
 
 def newest_applied(spark: SparkSession, out: str) -> DataFrame:
@@ -73,12 +87,8 @@ def apply_responses(payloads: DataFrame, out: str) -> None:
     due.write.parquet(due_path)
     due = spark.read.schema(due.schema).parquet(due_path)
 
-    write_bars(vendor.bars_of(due, mark_symbols=True), f"{out}/bars", replace="partitions")
-    symbols = due.select("symbol")
-    features = indicators.feature_table(bars_of_run(spark, out, due, run))
-    write_features(features, f"{out}/features", replace="partitions", symbols=symbols)
-    changed = read_features(spark, f"{out}/features").join(F.broadcast(due.where(F.col("run") == run).select("symbol")), "symbol", "left_semi")
-    dataset.write_scaler_state(changed, f"{out}/scaler", run, symbols)
+    add_run(vendor.bars_of(due, mark_symbols=True), f"{out}/bars", run, clean.BAR_ORDER)
+    _keep_features(indicators.feature_table(bars_of_run(spark, out, due, run)), out, run, due.select("symbol"))
     due.select("symbol", "fetch_id", "fetched_at").write.mode("append").parquet(f"{out}/applied")
 
 
@@ -91,11 +101,9 @@ def write_forecasts(spark: SparkSession, model: LinearModel, out: str) -> DataFr
         "fetch_id": "bigint", "bars": "bigint", "feature_rows": "bigint", "last_date": "date", "close": "double", "forecast": "double",
     }
     last = F.max_by(F.struct("date", "close", linear.prediction(model).alias("forecast")), "row_no")
-    bars = read_bars(spark, f"{out}/bars").groupBy("symbol").agg(F.count("*").alias("bars"))
-    features = (
-        read_features(spark, f"{out}/features").groupBy("symbol").agg(F.count("*").alias("feature_rows"), last.alias("last"))
-        .select("symbol", "feature_rows", F.col("last.date").alias("last_date"), "last.close", "last.forecast")
-    )
+    bars = last_run_facts(spark, f"{out}/bars", BAR_SCHEMA, bars=F.count("date"))
+    features = last_run_facts(spark, f"{out}/features", FEATURE_SCHEMA, feature_rows=F.count("row_no"), last=last)
+    features = features.select("symbol", "feature_rows", F.col("last.date").alias("last_date"), "last.close", "last.forecast")
     parts = [bars, features, newest_applied(spark, out).select("symbol", "fetch_id")]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("symbol").agg(
         *[F.max(c).cast(t).alias(c) for c, t in facts.items()]

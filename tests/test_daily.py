@@ -13,7 +13,7 @@ from barspark.models.saved import LinearModel
 from barspark.operators import clean, dataset
 from barspark.plans import cleaning, daily, symbol_models
 from barspark.sources import landed
-from barspark.sources.sinks import read_bars, read_features
+from barspark.sources.sinks import SYMBOL_GROUPS, read_bars, read_features
 
 DAY = datetime.date(2024, 1, 1)
 PAYLOAD = "fetch_id bigint, symbol string, fetched_at timestamp, payload string"
@@ -69,6 +69,17 @@ def test_daily_runs_replace_only_symbols_with_newer_responses(spark, tmp_path):
     assert rows_of(daily.write_forecasts(spark, model, out)) == expected
 
 
+def test_number_of_kept_files_does_not_follow_the_symbols(spark, tmp_path):
+    out = str(tmp_path)
+    closes = bars(spark, "AAAA", [10.0 + i % 7 for i in range(25)]).drop("symbol")
+    daily.start_tables(spark.range(300).selectExpr("'S' || id as symbol").crossJoin(closes), out)
+    daily.apply_responses(response(spark, 1, "S7", 5, [5.0] * 25), out)
+    for table in (read_bars(spark, f"{out}/bars"), read_features(spark, f"{out}/features")):
+        assert table.select("symbol").distinct().count() == 300
+        assert len(table.inputFiles()) <= 2 * SYMBOL_GROUPS
+    assert {r.close for r in read_bars(spark, f"{out}/bars").where("symbol = 'S7'").collect()} == {5.0}
+
+
 def test_csv_folder_reads_each_file_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
