@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -98,6 +99,17 @@ def test_forward_matches_a_plain_loop():
     assert np.allclose(recurrent.forward(w, x), _naive_forward(w, x))
 
 
+def test_many_sequences_need_little_memory_at_a_time():
+    w = recurrent.init_weights(4, units=50, seed=3)
+    x = np.random.default_rng(0).normal(size=(5000, 5, 4))
+    tracemalloc.start()
+    found = recurrent.forward(w, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    assert np.allclose(found[::499], _naive_forward(w, x[::499]))
+
+
 def test_gradients_match_finite_differences():
     w = recurrent.init_weights(3, units=4, seed=5)
     for k in w:
