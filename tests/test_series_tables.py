@@ -56,6 +56,13 @@ def test_rows_to_train_on_are_split_without_a_shuffle(spark, many):
     assert "Exchange" not in plan_of(training.split_features(spark, many))
 
 
+def test_rows_to_train_on_are_read_with_their_split(spark, many):
+    rows = training.split_features(spark, many)
+    assert "Sort" not in plan_of(rows) and "Window" not in plan_of(rows)
+    told = scoring.dataset.chronological_split(scoring.features_of(spark, many))
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, told.collect()))
+
+
 def test_history_is_stored_in_few_files_and_in_order(spark, many):
     bars = history.bar_history(spark, many)
     assert bars.count() == 9000 and len(bars.inputFiles()) <= 64
