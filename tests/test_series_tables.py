@@ -63,6 +63,10 @@ def test_rows_to_train_on_are_read_with_their_split(spark, many):
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, told.collect()))
 
 
+def test_sequences_are_built_with_one_sort(spark, many):
+    assert plan_of(scoring.lookback_sequences(spark, many)).count("Sort [") == 1
+
+
 def test_history_is_stored_in_few_files_and_in_order(spark, many):
     bars = history.bar_history(spark, many)
     assert bars.count() == 9000 and len(bars.inputFiles()) <= 64
