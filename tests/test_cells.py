@@ -59,6 +59,14 @@ def test_parse_day(spark, text, day):
     assert spark.createDataFrame([(text,)], "t string").select(parse_day("t")).first()[0] == day
 
 
+def test_cells_are_read_by_plain_casts_and_few_times(spark):
+    def plan(cell):
+        return spark.range(1).select(F.col("id").cast("string").alias("t")).select(cell)._jdf.queryExecution().analyzed().toString()
+
+    assert plan(to_number("t")).count("as double") <= 2
+    assert "yyyy" not in plan(parse_day("t")) and "as date" in plan(parse_day("t"))
+
+
 def test_symbols(spark):
     df = spark.createDataFrame([("AB_daily_20240105_0000000001.csv", " ab ")], "f string, s string")
     r = df.select(symbol_from_file("f"), normalise_symbol("s")).first()
