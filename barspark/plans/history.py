@@ -176,44 +176,98 @@ def outcomes(requests: DataFrame, bars: DataFrame, model: LinearModel) -> DataFr
 def request_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per month and feature, how far the distribution over requests' bars is from that over the bars trained on."""
     requests = read_table(spark, root, "prediction_requests").withColumn("month", F.date_format(utc_day("received_at"), "yyyy-MM"))
-    return distances(serving.request_features(requests, carry=("month",)), features_of(spark, root))
+    path = work_path(spark, "request_features")
+    serving.request_features(requests, carry=("month",)).select("month", *FEATURES).write.parquet(path)
+    return distances(spark.read.parquet(path), features_of(spark, root))
 
 
-def _counts(rows: DataFrame, *by: str) -> DataFrame:
-    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("v")
-    return rows.select(*by, values).groupBy(*by, "v.feature", "v.value").count()
+#: The values of each feature are dealt out by so many ranges, and one more for each RANGE_ROWS known rows.
+LEAST_RANGES = 16
+RANGE_ROWS = 500_000
+
+#: Rows whose quantiles bound the ranges.
+RANGE_SAMPLE = 20_000
+
+#: Rows that a task sorts and packs at a time.
+PACKED_ROWS = 200_000
+
+
+def _packed(rows: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """The distinct values of each feature and how often each came, as one row per ``month``, feature, range and some rows read."""
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        of, found = table.column(0).to_numpy(), []
+        columns = [c.to_numpy() for c in table.columns[1:]]
+        for month in set(of):
+            own = of == month
+            for i, column in enumerate(columns):
+                values = np.sort(column[own])
+                starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+                times, values = np.diff(np.append(starts, len(values))), values[starts]
+                cuts = np.concatenate([[0], np.searchsorted(values, edges[i], "right"), [len(values)]])
+                found += [(month, i, r, values[a:b], times[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=names)
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held, size = [*held, batch], size + batch.num_rows
+            if size >= PACKED_ROWS:
+                yield pack(held)
+                held, size = [], 0
+        if size:
+            yield pack(held)
+
+    names = ["month", "feature", "range", "cells", "times"]
+    types = [pa.string(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.list_(pa.int64())]
+    return rows.select("month", *FEATURES).mapInArrow(pack_batches, "month string, feature int, range int, cells array<double>, times array<bigint>")
 
 
 def distances(requests: DataFrame, known: DataFrame) -> DataFrame:
     """The greatest difference between the cumulative shares of ``requests`` (per ``month``) and ``known``, per feature.
 
-    It lies at a value of a request or just below one.  Cumulative counts need
-    all values in order: they are dealt out by range, each range is summed by
-    itself, and the few totals of the ranges before it are added.
+    It lies at a value of a request or just below one.  Values are shuffled
+    once, packed and dealt out by range; each range is compared by itself, and
+    the shares that lie in the ranges before it are added to its extremes.  The
+    ranges come from a sample, which decides only how evenly values are dealt.
     """
-    spark = known.sparkSession
-    counts = _counts(requests, "month").withColumns({"n": F.col("count"), "k": F.lit(0).cast("long")}).drop("count").unionByName(
-        _counts(known).withColumns({"k": F.col("count"), "n": F.lit(0).cast("long")}).drop("count"), allowMissingColumns=True
-    )
-    path = work_path(spark, "value_ranges")
-    counts.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
-    counts = spark.read.parquet(path)
-
-    def summed(n: str, *by: str) -> DataFrame:
-        """Totals of all ranges before each, and of all ranges."""
-        totals = counts.groupBy("range", *by).agg(F.sum(n).alias("own"))
-        every = Window.partitionBy(*by)
-        before = F.coalesce(F.sum("own").over(every.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        return totals.select("range", *by, before.alias(f"{n}_before"), F.sum("own").over(every).alias(f"{n}_all"))
-
-    def upto(n: str, *by: str) -> tuple:
-        by_value = Window.partitionBy("range", *by).orderBy("value")
-        return F.sum(n).over(by_value.rangeBetween(Window.unboundedPreceding, 0)), F.sum(n).over(by_value.rangeBetween(0, 0))
-
-    (k, k_here), (n, n_here) = upto("k", "feature"), upto("n", "feature", "month")
-    ranked = counts.select("*", k.alias("k_upto"), k_here.alias("k_here")).where("month is not null").select("*", n.alias("n_upto"), n_here.alias("n_here"))
-    placed = ranked.join(summed("k", "feature"), ["range", "feature"]).join(summed("n", "feature", "month"), ["range", "feature", "month"])
-    share = lambda c, here: (F.col(f"{c}_before") + F.col(f"{c}_upto") - here) / F.when(F.col(f"{c}_all") > 0, F.col(f"{c}_all"))
-    at = F.abs(share("n", F.lit(0)) - share("k", F.lit(0)))
-    below = F.abs(share("n", F.col("n_here")) - share("k", F.col("k_here")))
-    return placed.groupBy("month", "feature").agg(F.max("n_all").alias("request_rows"), F.max(F.greatest(at, below)).alias("ks"))
+    requests = requests.where("month is not null")
+    asked_rows, known_rows = {r.month: r["count"] for r in requests.groupBy("month").count().collect()}, known.count()
+    sample = known.select(*FEATURES).sample(min(1.0, RANGE_SAMPLE / max(1, known_rows)), seed=1).toPandas()
+    parts = np.linspace(0, 1, LEAST_RANGES + known_rows // RANGE_ROWS + 1)[1:-1]
+    edges = [np.unique(np.quantile(sample[f], parts, method="lower")) if len(sample) else np.zeros(0) for f in FEATURES]
+
+    def merged(packs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """All values in order, and how many come before each and in all."""
+        if packs.empty:
+            return np.zeros(0), np.zeros(1)
+        values, times = np.concatenate(list(packs.cells)), np.concatenate(list(packs.times))
+        order = np.argsort(values)
+        return values[order], np.append(0, np.cumsum(times[order]))
+
+    def compare(packs: pd.DataFrame) -> pd.DataFrame:
+        feature, place = int(packs.feature.iloc[0]), int(packs.range.iloc[0])
+        every, upto = merged(packs[packs.month == ""])
+        found = [("", feature, place, upto[-1], None, None)]
+        for month, own in packs[packs.month != ""].groupby("month"):
+            values, count = merged(own)
+            off = np.concatenate([
+                count[np.searchsorted(values, values, side)] / asked_rows[month] - upto[np.searchsorted(every, values, side)] / max(1, known_rows)
+                for side in ("left", "right")
+            ])
+            found.append((month, feature, place, count[-1], off.min(), off.max()))
+        return pd.DataFrame(found, columns=["month", "feature", "range", "rows", "least", "most"])
+
+    packed = _packed(requests, edges).union(_packed(known.withColumn("month", F.lit("")), edges))
+    ranges = packed.groupBy("feature", "range").applyInPandas(compare, "month string, feature int, range int, rows bigint, least double, most double")
+    own, earlier = Window.partitionBy("feature", "month"), (Window.unboundedPreceding, -1)
+    known_before = F.sum(F.when(F.col("month") == "", F.col("rows"))).over(Window.partitionBy("feature").orderBy("range").rangeBetween(*earlier))
+    asked_before = F.sum("rows").over(own.orderBy("range").rangeBetween(*earlier))
+    placed = ranges.withColumn("known_before", F.coalesce(known_before, F.lit(0))).withColumns({
+        "asked_before": F.coalesce(asked_before, F.lit(0)), "request_rows": F.sum("rows").over(own)
+    }).where("month <> ''")
+    before = F.col("asked_before") / F.col("request_rows") - F.col("known_before") / F.lit(known_rows or None)
+    ks = F.max(F.greatest(F.abs(before + F.col("least")), F.abs(before + F.col("most"))))
+    name = F.get(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature"))
+    return placed.groupBy("month", name.alias("feature")).agg(F.max("request_rows").alias("request_rows"), ks.alias("ks"))

@@ -110,6 +110,17 @@ def test_drift_matches_plain_distributions(spark):
     assert {r.ks for r in jobs.distances(asked, known.limit(0)).collect()} == {None}
 
 
+def test_drift_compares_packed_values_without_storing_them(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "work_path", lambda *_: pytest.fail("the values were written out"))
+    monkeypatch.setattr(jobs, "PACKED_ROWS", 40, raising=False)
+    monkeypatch.setattr(jobs, "RANGE_ROWS", 100, raising=False)
+    same = {f: "double(id % 7)" for f in FEATURES}
+    known = spark.range(0, 700, 1, 3).selectExpr(*[f"{v} as {f}" for f, v in same.items()])
+    asked = spark.range(0, 60, 1, 2).selectExpr("'2024-01' as month", *[f"if(id < 30, 2.5D, 6D) as {f}" for f in FEATURES])
+    got = {(r.feature, r.request_rows, round(r.ks, 9)) for r in jobs.distances(asked, known).collect()}
+    assert got == {(f, 60, round(3 / 7, 9)) for f in FEATURES}  # just below 2.5, where 3 of 7 known values lie
+
+
 def test_outcomes_find_the_symbol_and_the_next_close(spark):
     start = datetime.date(2024, 1, 1)
     bars = [("BBBB", start + datetime.timedelta(days=i), 5.0 + i, 7.0 + i, 4.0 + i, 6.0 + i, 100.0 + i) for i in range(30)]
