@@ -20,7 +20,6 @@ from barspark.operators.indicators import series_window
 from barspark.plans.scoring import FORECAST_MODEL_ID, features_of
 from barspark.plans.training import log_run, new_workspace, now
 from barspark.session import work_path
-from barspark.sources.requests import parse_request_payloads
 from barspark.sources.tables import dealt_by_symbol, kept, read_series, read_table, table_version, write_series
 
 SOURCES = ("landed_bars", "bar_csv_files", "vendor_payloads", "vendor_updates")
@@ -156,21 +155,27 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcomes(requests: DataFrame, bars: DataFrame, model: LinearModel) -> DataFrame:
-    """A row per request that :func:`serving.request_features` can describe, matched to the history ``bars`` in any version."""
-    features = serving.request_features(requests)
-    last = features.groupBy("request_id").agg(F.max_by(F.struct("date", "close", linear.prediction(model).alias("forecast")), "pos").alias("last"))
+    """A row per request that :func:`serving.request_features` can describe, matched to the history ``bars`` in any version.
+
+    The bars of a symbol that match stay beside the request's rows, so that
+    requests are parsed once and nothing is joined back to them.
+    """
     values = ["date", *PRICE_COLUMNS]
-    matched = parse_request_payloads(requests).join(bars.select("symbol", *values).distinct(), values).groupBy("request_id", "symbol").count()
+    at = F.when(F.col("complete"), F.col("pos"))
+    rows = serving.request_rows(requests).select("request_id", at.alias("at"), *values, linear.prediction(model).alias("forecast"))
+    by_symbol = rows.join(bars.select("symbol", *values).distinct(), values, "left").groupBy("request_id", "symbol").agg(
+        F.count("*").alias("count"), F.max("at").alias("at"), F.max_by(F.struct("date", "close", "forecast"), "at").alias("last")
+    )
     # The most matches win, then the first name.
-    symbols = matched.groupBy("request_id").agg(F.min(F.struct(-F.col("count"), "symbol")).alias("best")).select("request_id", "best.symbol")
-    answered = last.join(symbols, "request_id", "left").select("request_id", "symbol", "last.*")
-    days = F.explode(F.array(*[F.date_add("date", n) for n in range(1, NEXT_DAYS + 1)])).alias("next_date")
-    following = (
-        answered.select("request_id", "symbol", days)
-        .join(history.bars_as_of(bars).select("symbol", F.col("date").alias("next_date"), F.col("close").alias("next_close")), ["symbol", "next_date"])
-        .groupBy("request_id").agg(F.min(F.struct("next_date", "next_close")).alias("next"))
+    best = F.min(F.when(F.col("symbol").isNotNull(), F.struct(-F.col("count"), "symbol"))).alias("best")
+    answered = by_symbol.groupBy("request_id").agg(best, F.max_by("last", "at").alias("last")).where("last is not null")
+    days = F.explode(F.array(*[F.date_add("last.date", n) for n in range(1, NEXT_DAYS + 1)])).alias("next_date")
+    now = history.bars_as_of(bars).select("symbol", F.col("date").alias("next_date"), F.col("close").alias("next_close"))
+    following = F.min(F.when(F.col("next_close").isNotNull(), F.struct("next_date", "next_close"))).alias("next")
+    found = answered.select("request_id", "best.symbol", "last", days).join(now, ["symbol", "next_date"], "left").groupBy("request_id").agg(
+        F.first("symbol").alias("symbol"), F.first("last").alias("last"), following
     )
-    return answered.join(following, "request_id", "left").select("request_id", "symbol", "date", "close", "forecast", "next.next_date", "next.next_close")
+    return found.select("request_id", "symbol", "last.*", "next.next_date", "next.next_close")
 
 
 def request_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -130,7 +130,9 @@ def test_outcomes_find_the_symbol_and_the_next_close(spark):
     body = lambda rows, dated=True: json.dumps({"data": [({"Date": str(b[1])} if dated else {}) | dict(zip(names, b[2:])) for b in rows]})
     requests = spark.createDataFrame([(1, body(bars[:25])), (2, body(bars)), (3, body(bars[:25], False)), (4, "{}"), (5, body(bars[:25]))], "request_id long, payload string")
     model = LinearModel(1, 1.0, {f: 2.0 if f == "close_lag_1" else 0.0 for f in FEATURES}, FEATURES)
-    got = {r.request_id: tuple(r)[1:] for r in jobs.outcomes(requests, table, model).collect()}
+    found = jobs.outcomes(requests, table, model)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [request_id") == 1  # parsed once
+    got = {r.request_id: tuple(r)[1:] for r in found.collect()}
     day = lambda i: start + datetime.timedelta(days=i)
     assert got == {
         1: ("BBBB", day(24), 30.0, 59.0, day(25), 31.0), 2: ("BBBB", day(29), 35.0, 69.0, None, None), 3: (None, None, 30.0, 59.0, None, None),
